@@ -19,7 +19,7 @@ from .operators.transforms import (build_dim_customers, build_dim_products,
                                    build_dim_sellers, build_fact_order_items,
                                    build_fact_orders, build_fact_payments,
                                    build_fact_reviews, build_typed_tables)
-from .plans import reports, views
+from .plans import insights, reports, views
 from .plans.warehouse import Warehouse
 from .sources.staging import read_staging
 
@@ -195,3 +195,79 @@ def review_score_by_lateness(spark: SparkSession, staging_dir: str) -> DataFrame
 def review_score_by_delivery_time(spark: SparkSession, staging_dir: str) -> DataFrame:
     w = warehouse(spark, staging_dir)
     return reports.review_score_by_delivery_time(w.orders, w.reviews)
+
+
+# -- drill-down analytics -------------------------------------------------------
+
+def cohort_retention(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return insights.cohort_retention(customer_orders(spark, staging_dir))
+
+
+def rfm_scores(spark: SparkSession, staging_dir: str) -> DataFrame:
+    w = warehouse(spark, staging_dir)
+    return insights.rfm_scores(w.orders, w.items, w.customers)
+
+
+def seller_performance(spark: SparkSession, staging_dir: str) -> DataFrame:
+    w = warehouse(spark, staging_dir)
+    return insights.seller_performance(w.orders, w.items, w.sellers)
+
+
+def route_late_rate(spark: SparkSession, staging_dir: str) -> DataFrame:
+    w = warehouse(spark, staging_dir)
+    return insights.route_late_rate(w.orders, w.items, w.sellers, w.customers)
+
+
+def customer_state_revenue(spark: SparkSession, staging_dir: str) -> DataFrame:
+    w = warehouse(spark, staging_dir)
+    return insights.customer_state_revenue(w.orders, w.items, w.customers)
+
+
+def category_monthly_revenue(spark: SparkSession, staging_dir: str) -> DataFrame:
+    w = warehouse(spark, staging_dir)
+    return insights.category_monthly_revenue(w.orders, w.items, w.products)
+
+
+def payment_reconciliation(spark: SparkSession, staging_dir: str) -> DataFrame:
+    w = warehouse(spark, staging_dir)
+    return insights.payment_reconciliation(w.orders, w.items, w.payments)
+
+
+def payment_installment_mix(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return insights.payment_installment_mix(warehouse(spark, staging_dir).payments)
+
+
+def monthly_delivery_performance(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return insights.monthly_delivery_performance(warehouse(spark, staging_dir).orders)
+
+
+def customer_lifetime_summary(spark: SparkSession, staging_dir: str) -> DataFrame:
+    w = warehouse(spark, staging_dir)
+    return insights.customer_lifetime_summary(views.customer_orders(w.orders, w.customers),
+                                              w.orders, w.items)
+
+
+def repeat_purchase_interval(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return insights.repeat_purchase_interval(customer_orders(spark, staging_dir))
+
+
+def review_answer_lag(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return insights.review_answer_lag(warehouse(spark, staging_dir).reviews)
+
+
+def daily_revenue(spark: SparkSession, staging_dir: str) -> DataFrame:
+    w = warehouse(spark, staging_dir)
+    return insights.daily_revenue(w.orders, w.items)
+
+
+def seller_revenue_concentration(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return insights.seller_revenue_concentration(warehouse(spark, staging_dir).items)
+
+
+def product_category_sizes(spark: SparkSession, staging_dir: str) -> DataFrame:
+    w = warehouse(spark, staging_dir)
+    return insights.product_category_sizes(w.items, w.products)
+
+
+def orders_by_status_month(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return insights.orders_by_status_month(warehouse(spark, staging_dir).orders)
