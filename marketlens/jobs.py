@@ -19,9 +19,12 @@ from .operators.transforms import (build_dim_customers, build_dim_products,
                                    build_dim_sellers, build_fact_order_items,
                                    build_fact_orders, build_fact_payments,
                                    build_fact_reviews, build_typed_tables)
-from .plans import insights, reports, views
+from .plans import insights, publish, reports, views
+from .plans import warehouse as warehouse_plan
 from .plans.warehouse import Warehouse
+from .session import scratch_folder
 from .sources.staging import read_staging
+from .sources.store import TableStore
 
 
 def staged(spark: SparkSession, staging_dir: str) -> dict[str, DataFrame]:
@@ -271,3 +274,47 @@ def product_category_sizes(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 def orders_by_status_month(spark: SparkSession, staging_dir: str) -> DataFrame:
     return insights.orders_by_status_month(warehouse(spark, staging_dir).orders)
+
+
+# -- writing jobs -------------------------------------------------------------
+
+def new_store(spark: SparkSession, purpose: str) -> TableStore:
+    """A table store in a new folder under the shared checkpoint folder."""
+    return TableStore(spark, scratch_folder(spark, purpose))
+
+
+def build_warehouse(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Write the checked star schema; return rows written and rejected per table."""
+    return warehouse_plan.build_warehouse(spark, staged(spark, staging_dir),
+                                          new_store(spark, "warehouse"))
+
+
+def register_semantic_views(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Build the warehouse, publish the eight views, and count their rows."""
+    store = new_store(spark, "warehouse")
+    warehouse_plan.build_warehouse(spark, staged(spark, staging_dir), store)
+    return publish.register_semantic_views(Warehouse.from_store(store))
+
+
+def export_dashboard_data(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Build the warehouse and write the five dashboard datasets."""
+    store = new_store(spark, "warehouse")
+    warehouse_plan.build_warehouse(spark, staged(spark, staging_dir), store)
+    return publish.export_dashboard_data(Warehouse.from_store(store),
+                                         new_store(spark, "dashboard"))
+
+
+def run_all_reports(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Build the warehouse, then write every report as its own dataset."""
+    return publish.run_all_reports(spark, staged(spark, staging_dir),
+                                   new_store(spark, "warehouse"), new_store(spark, "reports"))
+
+
+def reset_warehouse_tables(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Stage the exports and build the star tables, then reset all fifteen empty."""
+    store = new_store(spark, "warehouse")
+    staging = staged(spark, staging_dir)
+    for name, df in staging.items():
+        store.write(name, df)
+    warehouse_plan.build_warehouse(spark, staging, store)
+    return publish.reset_warehouse_tables(spark, store)

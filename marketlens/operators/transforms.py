@@ -83,8 +83,12 @@ def build_dim_products(stg_products: DataFrame,
                          "length_cm", "height_cm", "width_cm")
 
 
-def build_fact_orders(stg_orders: DataFrame) -> DataFrame:
-    """Orders fact: five wall-clock milestones parsed; the estimate as a date."""
+def build_fact_orders(stg_orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Orders fact: five wall-clock milestones parsed; the estimate as a date.
+
+    ``keep`` names extra input columns (such as an arrival position) to pass
+    through after the typed columns.
+    """
     o = stg_orders
     return o.select(
         blank_to_null(o.order_id).alias("order_id"),
@@ -95,6 +99,7 @@ def build_fact_orders(stg_orders: DataFrame) -> DataFrame:
         text_to_timestamp(o.order_delivered_carrier_date).alias("carrier_ts"),
         text_to_timestamp(o.order_delivered_customer_date).alias("delivered_ts"),
         text_to_date(o.order_estimated_delivery_date).alias("estimated_delivery_date"),
+        *[o[c] for c in keep],
     )
 
 
