@@ -40,37 +40,50 @@ def _any_null(columns: tuple[str, ...]):
     return reduce(or_, [F.col(c).isNull() for c in columns])
 
 
-def annotate_keys(df: DataFrame, rules: TableRules,
-                  parents: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Every distinct row of ``df`` with the rule rejecting it, or NULL if kept.
-
-    ``parents`` maps a parent table name to its kept rows; the parent's key
-    column is the referencing column's name.
-    """
+def _split(df: DataFrame, rules: TableRules, parents: dict[str, DataFrame] | None,
+           with_rejected: bool = True) -> tuple[DataFrame, list[DataFrame]]:
+    """The kept rows of ``df`` and the rejected rows, one frame per rule."""
     key = list(rules.key)
     columns = df.columns
     deduped = df.repartition(*key).distinct()
-
-    incomplete = (deduped.where(_any_null(rules.required))
-                  .withColumn(REJECT, F.lit("null")))
-    complete = deduped.where(~_any_null(rules.required))
+    missing_required = _any_null(rules.required)
     holders = F.count(F.lit(1)).over(Window.partitionBy(*key))
-    counted = complete.withColumn("_holders", holders)
-    duplicated = (counted.where(F.col("_holders") > 1).drop("_holders")
-                  .withColumn(REJECT, F.lit("duplicate_key")))
-    kept = counted.where(F.col("_holders") == 1).drop("_holders")
+    counted = deduped.where(~missing_required).select(*columns, holders.alias("_holders"))
+    kept = counted.where(F.col("_holders") == 1).select(*columns)
+    rejected = []
+    if with_rejected:
+        rejected.append(deduped.where(missing_required).withColumn(REJECT, F.lit("null")))
+        rejected.append(counted.where(F.col("_holders") > 1).select(
+            *columns, F.lit("duplicate_key").alias(REJECT)))
 
-    rejected = [incomplete, duplicated]
     for fk in rules.foreign_keys:
         if parents is None or fk.parent not in parents:
             raise ValueError(f"parent table {fk.parent} is needed to check {fk.table}.{fk.column}")
-        parent_keys = (parents[fk.parent].select(F.col(fk.column)).distinct()
-                       .withColumn(_MATCH, F.lit(True)))
+        parent_keys = parents[fk.parent].select(F.col(fk.column), F.lit(True).alias(_MATCH)).distinct()
+        if not with_rejected:
+            kept = kept.join(parent_keys.select(fk.column), fk.column, "left_semi")
+            continue
         joined = kept.join(parent_keys, fk.column, "left")
-        rejected.append(joined.where(F.col(_MATCH).isNull()).select(*columns)
-                        .withColumn(REJECT, F.lit(f"fk:{fk.parent}")))
+        rejected.append(joined.where(F.col(_MATCH).isNull()).select(
+            *columns, F.lit(f"fk:{fk.parent}").alias(REJECT)))
         kept = joined.where(F.col(_MATCH).isNotNull()).select(*columns)
+    return kept, rejected
+
 
+def enforce_keys(df: DataFrame, rules: TableRules,
+                 parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Only the kept rows of ``df`` (no rejected branches in the plan)."""
+    return _split(df, rules, parents, with_rejected=False)[0]
+
+
+def annotate_keys(df: DataFrame, rules: TableRules,
+                  parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Every distinct row of ``df`` with the rule rejecting it, or NULL if kept.
+
+    ``parents`` maps a parent table name to its kept rows; the parent's key
+    column is the referencing column's name.
+    """
+    kept, rejected = _split(df, rules, parents)
     kept = kept.withColumn(REJECT, F.lit(None).cast("string"))
     return reduce(DataFrame.unionByName, rejected, kept)
 
@@ -86,14 +99,12 @@ def rejected_rows(annotated: DataFrame) -> DataFrame:
 
 
 def enforce_all(typed: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Lazily annotate all seven typed tables, parents before children.
+    """Lazily keep the valid rows of all seven typed tables, parents first.
 
     Children are checked against the parents' kept rows, so rejections
     cascade.  Nothing is computed until an action runs.
     """
-    annotated: dict[str, DataFrame] = {}
     kept: dict[str, DataFrame] = {}
     for name in ENFORCEMENT_ORDER:
-        annotated[name] = annotate_keys(typed[name], RULES[name], kept)
-        kept[name] = kept_rows(annotated[name])
-    return annotated
+        kept[name] = enforce_keys(typed[name], RULES[name], kept)
+    return kept

@@ -56,8 +56,7 @@ class Warehouse:
     @classmethod
     def from_staging(cls, staging: dict[str, DataFrame]) -> "Warehouse":
         """Kept tables as a lazy plan over the staging tables."""
-        annotated = enforce_all(build_typed_tables(staging))
-        return cls.from_tables({name: kept_rows(df) for name, df in annotated.items()})
+        return cls.from_tables(enforce_all(build_typed_tables(staging)))
 
     @classmethod
     def from_store(cls, store: TableStore) -> "Warehouse":

@@ -94,6 +94,14 @@ class TableStore:
         """The newest committed version of ``name``."""
         return self.spark.read.parquet(self.path_of(name))
 
+    def tables_under(self, prefix: str) -> list[str]:
+        """Names of committed tables in the sub-folder ``prefix``."""
+        folder = self._Path(f"{self.root}/{prefix}")
+        if not self._fs.exists(folder):
+            return []
+        names = [s.getPath().getName() for s in self._fs.listStatus(folder) if s.isDirectory()]
+        return sorted(n for n in names if self.exists(f"{prefix}/{n}"))
+
     def tables(self) -> list[str]:
         root = self._Path(self.root)
         if not self._fs.exists(root):
