@@ -14,12 +14,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .functions.calendar import month_key
 from .operators import checks as checks_ops
+from .operators import sketches
+from .operators.clustering import kmeans_fixed_point, standardise
 from .operators.transforms import (build_dim_customers, build_dim_products,
                                    build_dim_sellers, build_fact_order_items,
                                    build_fact_orders, build_fact_payments,
                                    build_fact_reviews, build_typed_tables)
-from .plans import insights, publish, reports, views
+from .plans import insights, late_delivery, publish, reports, views
 from .plans import warehouse as warehouse_plan
 from .plans.warehouse import Warehouse
 from .session import scratch_folder
@@ -318,3 +321,50 @@ def reset_warehouse_tables(spark: SparkSession, staging_dir: str) -> DataFrame:
         store.write(name, df)
     warehouse_plan.build_warehouse(spark, staging, store)
     return publish.reset_warehouse_tables(spark, store)
+
+
+# -- approximate answers --------------------------------------------------------
+
+def approx_customers_by_month(spark: SparkSession, staging_dir: str) -> DataFrame:
+    person_orders = customer_orders(spark, staging_dir)
+    monthly = person_orders.select(month_key("purchase_ts").alias("month"), "customer_unique_id")
+    return sketches.approx_distinct_by(monthly, "month", "customer_unique_id", "approx_customers")
+
+
+def approx_order_value_quantiles(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return sketches.approx_quantiles(_revenue(spark, staging_dir), "gross_revenue")
+
+
+def approx_top_sellers(spark: SparkSession, staging_dir: str) -> DataFrame:
+    items = warehouse(spark, staging_dir).items
+    return sketches.heavy_hitters(items, "seller_id", 0.01, "approx_items")
+
+
+def approx_products_by_category(spark: SparkSession, staging_dir: str) -> DataFrame:
+    w = warehouse(spark, staging_dir)
+    return sketches.approx_distinct_by(views.category_items(w.items, w.products), "category",
+                                       "product_id", "approx_products")
+
+
+# -- models -------------------------------------------------------------------
+
+def rfm_kmeans_segments(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Five behaviour segments: a k-means fixed point on standardised R, F and M."""
+    rfm = rfm_scores(spark, staging_dir)
+    measures = ["recency_days", "frequency", "monetary"]
+    features = standardise(rfm.select("customer_unique_id", *measures), measures)
+    return kmeans_fixed_point(features, measures, k=5).select("customer_unique_id", "segment")
+
+
+def late_delivery_model(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Train before 2018-06-01, save the model, score the later holdout orders."""
+    model_path = scratch_folder(spark, "late-model") + "/model"
+    return late_delivery.late_delivery_model(warehouse(spark, staging_dir), model_path)
+
+
+def late_delivery_scoring(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Train and save the model as above, then load it and score every open order."""
+    w = warehouse(spark, staging_dir)
+    model_path = scratch_folder(spark, "late-model") + "/model"
+    late_delivery.train(late_delivery.purchase_features(w)).write().save(model_path)
+    return late_delivery.late_delivery_scoring(w, model_path)
