@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ..operators.enforce import annotate_keys, enforce_all, kept_rows, rejected_rows
+from ..operators.enforce import REJECT, annotate_keys, enforce_all, kept_rows, rejected_rows
 from ..operators.transforms import build_typed_tables
 from ..schemas import ENFORCEMENT_ORDER, RULES, STAR_SCHEMAS
 from ..sources.store import TableStore, new_run_id
@@ -93,12 +93,14 @@ def build_warehouse(spark: SparkSession, staging: dict[str, DataFrame], store: T
         annotated = annotate_keys(typed[name], RULES[name], parents)
         annotated = annotated.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            tally = annotated.agg(
+                F.count(F.when(F.col(REJECT).isNull(), 1)).alias("written"),
+                F.count(F.col(REJECT)).alias("rejected")).first()
             store.write(name, _conform(kept_rows(annotated), name), run_id)
             store.write(rejected_table_name(name), rejected_rows(annotated), run_id)
         finally:
             annotated.unpersist()
-        counts.append((name, store.read(name).count(),
-                       store.read(rejected_table_name(name)).count()))
+        counts.append((name, tally["written"], tally["rejected"]))
     report = spark.createDataFrame(counts, BUILD_REPORT_SCHEMA)
     store.write(BUILD_REPORT, report.coalesce(1), run_id)
     from .views import register_views
