@@ -59,7 +59,8 @@ def _split(df: DataFrame, rules: TableRules, parents: dict[str, DataFrame] | Non
     for fk in rules.foreign_keys:
         if parents is None or fk.parent not in parents:
             raise ValueError(f"parent table {fk.parent} is needed to check {fk.table}.{fk.column}")
-        parent_keys = parents[fk.parent].select(F.col(fk.column), F.lit(True).alias(_MATCH)).distinct()
+        # Kept parent keys are unique, so neither join can multiply child rows.
+        parent_keys = parents[fk.parent].select(F.col(fk.column), F.lit(True).alias(_MATCH))
         if not with_rejected:
             kept = kept.join(parent_keys.select(fk.column), fk.column, "left_semi")
             continue
