@@ -12,17 +12,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ..operators.enforce import REJECT, annotate_keys, enforce_all, kept_rows, rejected_rows
+from ..operators.enforce import REJECT, annotate_keys, enforce_all
 from ..operators.transforms import build_typed_tables
 from ..schemas import ENFORCEMENT_ORDER, RULES, STAR_SCHEMAS
 from ..sources.store import TableStore, new_run_id
 
 BUILD_REPORT = "build_report"
+OUTCOME = "outcome"
 BUILD_REPORT_SCHEMA = StructType([
     StructField("table_name", StringType(), False),
     StructField("rows_written", LongType(), False),
@@ -80,10 +80,11 @@ def build_warehouse(spark: SparkSession, staging: dict[str, DataFrame], store: T
     """Type, de-duplicate and key-check the exports and write the star schema.
 
     Tables are written parents first; each child is checked against the
-    parent as written, which cuts the lineage between stages.  Every table
-    and its rejected rows (with the rule that rejected them) are replaced
-    atomically, so a rerun after a stop leaves exactly the tables of one
-    clean run.  Returns ``table_name, rows_written, rows_rejected``.
+    parent as written, which cuts the lineage between stages.  Each table is
+    one pass: its kept and rejected rows (with the rule that rejected them)
+    leave in a single partitioned write and are published as two tables.
+    Publishing is atomic, so a rerun after a stop leaves exactly the tables
+    of one clean run.  Returns ``table_name, rows_written, rows_rejected``.
     """
     run_id = run_id or new_run_id()
     typed = build_typed_tables(staging)
@@ -91,16 +92,17 @@ def build_warehouse(spark: SparkSession, staging: dict[str, DataFrame], store: T
     for name in ENFORCEMENT_ORDER:
         parents = {fk.parent: store.read(fk.parent) for fk in RULES[name].foreign_keys}
         annotated = annotate_keys(typed[name], RULES[name], parents)
-        annotated = annotated.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            tally = annotated.agg(
-                F.count(F.when(F.col(REJECT).isNull(), 1)).alias("written"),
-                F.count(F.col(REJECT)).alias("rejected")).first()
-            store.write(name, _conform(kept_rows(annotated), name), run_id)
-            store.write(rejected_table_name(name), rejected_rows(annotated), run_id)
-        finally:
-            annotated.unpersist()
-        counts.append((name, tally["written"], tally["rejected"]))
+        columns = [f.name for f in STAR_SCHEMAS[name].fields]
+        outcome = F.when(F.col(REJECT).isNull(), "kept").otherwise("rejected")
+        typed_columns = [F.col(f.name).cast(f.dataType) for f in STAR_SCHEMAS[name].fields]
+        store.write_split(
+            annotated.select(*typed_columns, REJECT, outcome.alias(OUTCOME)),
+            OUTCOME,
+            {"kept": (name, columns),
+             "rejected": (rejected_table_name(name), [*columns, REJECT])},
+            run_id)
+        counts.append((name, store.read(name).count(),
+                       store.read(rejected_table_name(name)).count()))
     report = spark.createDataFrame(counts, BUILD_REPORT_SCHEMA)
     store.write(BUILD_REPORT, report.coalesce(1), run_id)
     from .views import register_views

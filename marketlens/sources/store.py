@@ -15,6 +15,7 @@ disks.  Superseded versions are left in place for the operator to prune.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -61,18 +62,30 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
-    def path_of(self, name: str) -> str:
+    def _manifest(self, name: str) -> dict:
         version = self.current_version(name)
         if version is None:
             raise FileNotFoundError(f"table {name!r} has no committed version in {self.root}")
-        return f"{self._table_dir(name)}/v-{version}"
+        stream = self._fs.open(self._Path(f"{self._commit_dir(name)}/{version}"))
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            text = reader.readLine()
+        finally:
+            stream.close()
+        return json.loads(text)
+
+    def path_of(self, name: str) -> str:
+        return f"{self.root}/{self._manifest(name)['location']}"
 
-    def _commit(self, name: str, version: str) -> None:
+    def _commit(self, name: str, version: str, location: str | None = None,
+                columns: list[str] | None = None) -> None:
+        manifest = {"location": location or f"{name}/v-{version}", "columns": columns}
         commit_dir = self._Path(self._commit_dir(name))
         self._fs.mkdirs(commit_dir)
         tmp = self._Path(f"{self._commit_dir(name)}/.pending-{version}")
         out = self._fs.create(tmp, True)
-        out.write(bytearray(version.encode("utf-8")))
+        out.write(bytearray(json.dumps(manifest).encode("utf-8")))
         out.close()
         if not self._fs.rename(tmp, self._Path(f"{self._commit_dir(name)}/{version}")):
             raise OSError(f"could not commit version {version} of {name}")
@@ -90,9 +103,31 @@ class TableStore:
         self._commit(name, version)
         return target
 
+    def write_split(self, df: DataFrame, column: str,
+                    tables: dict[str, tuple[str, list[str]]], run_id: str | None = None) -> None:
+        """Write ``df`` once, partitioned by ``column``, and publish each value as a table.
+
+        ``tables`` maps a value of ``column`` to ``(table name, columns)``.
+        One pass over the data produces every table; each is committed only
+        after the whole write has succeeded.  A value with no rows becomes an
+        empty table.
+        """
+        version = run_id or new_run_id()
+        location = f"_split/{version}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").partitionBy(column).parquet(f"{self.root}/{location}")
+        for value, (name, columns) in tables.items():
+            part = f"{location}/{column}={value}"
+            if self._fs.exists(self._Path(f"{self.root}/{part}")):
+                self._commit(name, version, part, columns)
+            else:
+                empty = self.spark.createDataFrame([], df.select(*columns).schema)
+                self.write(name, empty, version)
+
     def read(self, name: str) -> DataFrame:
         """The newest committed version of ``name``."""
-        return self.spark.read.parquet(self.path_of(name))
+        manifest = self._manifest(name)
+        df = self.spark.read.parquet(f"{self.root}/{manifest['location']}")
+        return df.select(*manifest["columns"]) if manifest.get("columns") else df
 
     def tables_under(self, prefix: str) -> list[str]:
         """Names of committed tables in the sub-folder ``prefix``."""
