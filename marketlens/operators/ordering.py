@@ -147,6 +147,24 @@ def order_statistics_row(df: DataFrame, column: str, ranks: dict[str, int]) -> D
         for name, k in ranks.items()])
 
 
+def median_row(df: DataFrame, column: str) -> DataFrame:
+    """One row with ``low`` and ``high``: the values at ranks floor((n+1)/2), floor((n+2)/2).
+
+    ``n`` (non-NULL values) is read from the checkpointed cumulative counts,
+    so the source is scanned once.
+    """
+    cumulative = value_counts_cumulative(df, column)
+    n = cumulative.agg(F.max("rows_upto")).first()[0] or 0
+    low, high = (n + 1) // 2, (n + 2) // 2
+    return cumulative.agg(F.max(F.when(_at_rank(low), F.col(column))).alias("low"),
+                          F.max(F.when(_at_rank(high), F.col(column))).alias("high"))
+
+
+def _at_rank(k: int) -> Column:
+    """True on the distinct value whose cumulative count covers rank ``k``."""
+    return (F.col("rows_upto") - F.col("rows") < k) & (F.col("rows_upto") >= k)
+
+
 def order_statistics(df: DataFrame, column: str, ranks: list[int]) -> dict[int, object]:
     """Exact k-th smallest non-NULL values of ``column`` for each k in ``ranks``.
 

@@ -17,6 +17,7 @@ from ..functions.calendar import (day_span, month_key, months_between_keys,
                                   whole_days, whole_hours)
 from ..functions.measures import count_where, mean2, money2, pct2
 from ..operators.ordering import order_statistics, running_totals
+from ..session import ensure_checkpoint_dir
 from .views import category_items, delivery_metrics, order_facts, order_payments, order_revenue
 
 
@@ -59,12 +60,15 @@ def rfm_scores(orders: DataFrame, items: DataFrame, customers: DataFrame) -> Dat
     """
     revenue = (order_revenue(orders, items).where(F.col("purchase_ts").isNotNull())
                .join(customers.select("customer_id", "customer_unique_id"), "customer_id", "inner"))
+    ensure_checkpoint_dir(orders.sparkSession)
+    # One row per person, computed once and reused by every statistic below.
     per_person = revenue.groupBy("customer_unique_id").agg(
         F.max("purchase_date").alias("last_date"),
         F.count_distinct("order_id").alias("frequency"),
-        money2(F.sum("gross_revenue")).alias("monetary"))
-    latest = per_person.agg(F.max("last_date")).first()[0]
-    persons = per_person.count()
+        money2(F.sum("gross_revenue")).alias("monetary")).checkpoint(eager=True)
+    summary = per_person.agg(F.max("last_date").alias("latest"),
+                             F.count(F.lit(1)).alias("persons")).first()
+    latest, persons = summary["latest"], summary["persons"]
     if latest is None or persons == 0:
         as_of = F.lit(None).cast("date")
     else:
@@ -259,8 +263,9 @@ def seller_revenue_concentration(items: DataFrame) -> DataFrame:
     Ranks and running sums come from ``running_totals`` (range-partitioned,
     exact), not from a window over all sellers in one task.
     """
+    ensure_checkpoint_dir(items.sparkSession)
     per_seller = items.groupBy("seller_id").agg(
-        F.sum(F.col("price") + F.col("freight_value")).alias("gross"))
+        F.sum(F.col("price") + F.col("freight_value")).alias("gross")).checkpoint(eager=True)
     total = per_seller.agg(F.sum("gross")).first()[0]
     ranked = running_totals(per_seller, [F.col("gross").desc(), F.col("seller_id").asc()],
                             {"cumulative": "gross"}, position="seller_rank")

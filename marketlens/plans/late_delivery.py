@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import date_of, day_span
+from ..session import ensure_checkpoint_dir
 from .views import category_name
 from .warehouse import Warehouse
 
@@ -105,7 +106,9 @@ def score(model: PipelineModel, orders: DataFrame) -> DataFrame:
 
 def late_delivery_model(w: Warehouse, model_path: str, cutoff: str = CUTOFF) -> DataFrame:
     """Train before the cutoff, save the model, and score the later holdout orders."""
-    features = purchase_features(w)
+    ensure_checkpoint_dir(w.orders.sparkSession)
+    # Fitting reads the features several times; compute them once.
+    features = purchase_features(w).checkpoint(eager=True)
     model = train(features, cutoff)
     model.write().save(model_path)
     holdout = features.where(F.col(LABEL).isNotNull() & ~_before(cutoff)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import month_key, month_label_long, month_label_short
 from ..functions.measures import count_where, mean2, money2, pct2, ratio2
-from ..operators.ordering import order_statistics_row
+from ..operators.ordering import median_row
 from .views import category_perf, delivery_metrics, order_payments, order_revenue
 from .warehouse import Warehouse
 
@@ -57,13 +57,11 @@ def median_order_value(revenue: DataFrame) -> DataFrame:
     """Exact median gross revenue per order, computed without a global sort.
 
     The values at ranks floor((n+1)/2) and floor((n+2)/2) are found with
-    ``order_statistics`` (counts per distinct value, cumulated over a
-    range-partitioned order); their mean is rounded exactly.
+    ``median_row`` (counts per distinct value, cumulated over a
+    range-partitioned order, one scan of the source); their mean is rounded
+    exactly.
     """
-    values = revenue.select("gross_revenue").where(F.col("gross_revenue").isNotNull())
-    n = values.count()
-    pair = order_statistics_row(values, "gross_revenue",
-                                {"low": (n + 1) // 2, "high": (n + 2) // 2})
+    pair = median_row(revenue.select("gross_revenue"), "gross_revenue")
     return pair.select(ratio2(F.col("low") + F.col("high"), F.lit(2)).alias("median_order_value"))
 
 
