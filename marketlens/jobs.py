@@ -368,3 +368,16 @@ def late_delivery_scoring(spark: SparkSession, staging_dir: str) -> DataFrame:
     model_path = scratch_folder(spark, "late-model") + "/model"
     late_delivery.train(late_delivery.purchase_features(w)).write().save(model_path)
     return late_delivery.late_delivery_scoring(w, model_path)
+
+
+# -- further drill-downs ----------------------------------------------------------
+
+def freight_to_price_by_route(spark: SparkSession, staging_dir: str) -> DataFrame:
+    w = warehouse(spark, staging_dir)
+    return insights.freight_to_price_by_route(w.items, w.sellers, w.orders, w.customers)
+
+
+def review_comment_rate(spark: SparkSession, staging_dir: str) -> DataFrame:
+    staging = staged(spark, staging_dir)
+    w = Warehouse.from_staging(staging)
+    return insights.review_comment_rate(w.reviews, staging["stg_reviews"])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import (day_span, month_key, months_between_keys,
                                   whole_days, whole_hours)
-from ..functions.measures import count_where, mean2, money2, pct2
+from ..functions.measures import count_where, mean2, money2, pct2, ratio2
 from ..operators.ordering import order_statistics, running_totals
 from ..session import ensure_checkpoint_dir
 from .views import category_items, delivery_metrics, order_facts, order_payments, order_revenue
@@ -299,3 +299,45 @@ def orders_by_status_month(orders: DataFrame) -> DataFrame:
 def order_level(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders with items, revenue and delivery measures (shared by several reports)."""
     return order_facts(orders, items)
+
+
+def freight_to_price_by_route(items: DataFrame, sellers: DataFrame, orders: DataFrame,
+                              customers: DataFrame) -> DataFrame:
+    """Freight against price per (seller state, customer state) route.
+
+    Shows routes where shipping is a large part of what the buyer pays.
+    Item rows are reduced per (order, seller) before the joins.
+    """
+    per_order_seller = items.groupBy("order_id", "seller_id").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("price").alias("price"),
+        F.sum("freight_value").alias("freight"))
+    routed = (per_order_seller
+              .join(sellers.select("seller_id", F.col("state").alias("seller_state")), "seller_id")
+              .join(orders.select("order_id", "customer_id"), "order_id")
+              .join(customers.select("customer_id", F.col("state").alias("customer_state")),
+                    "customer_id"))
+    return routed.groupBy("seller_state", "customer_state").agg(
+        F.sum("items").alias("items"),
+        F.count_distinct("order_id").alias("orders"),
+        money2(F.sum("price")).alias("price"),
+        money2(F.sum("freight")).alias("freight"),
+        pct2(F.sum("freight"), F.sum(F.col("price") + F.col("freight"))).alias("freight_share_pct"),
+        ratio2(F.sum("freight"), F.sum("items")).alias("avg_freight_per_item"))
+
+
+def review_comment_rate(reviews: DataFrame, stg_reviews: DataFrame) -> DataFrame:
+    """Share of reviews that carry a comment title or message, per score.
+
+    A review counts as commented when any of its export rows has non-blank
+    title or message text; the comment text itself is not kept.
+    """
+    commented = (stg_reviews.groupBy("review_id").agg(
+        F.max((F.coalesce(F.col("review_comment_title"), F.lit("")) != "")
+              | (F.coalesce(F.col("review_comment_message"), F.lit("")) != ""))
+        .alias("commented")))
+    joined = reviews.join(commented, "review_id", "left")
+    with_comment = count_where(F.col("commented"))
+    return joined.groupBy("review_score").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        with_comment.alias("commented_reviews"),
+        pct2(with_comment, F.count(F.lit(1))).alias("comment_rate_pct"))
