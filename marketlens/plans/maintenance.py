@@ -1,7 +1,8 @@
 """Incremental maintenance of the stored star tables.
 
-* ``append_checked_rows`` appends a batch of typed order items after
-  checking it against the stored rows and the parent tables.
+* ``append_checked_rows`` appends a batch of typed rows to a stored star
+  table (order items by default) after checking it against the stored
+  rows and the parent tables.
 * ``merge_order_exports`` upserts an order export into the stored orders
   table by ``order_id``; the later row of an id wins.
 
@@ -37,23 +38,24 @@ def _flag_matches(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     return df.join(keys.select(*on).distinct().withColumn(_HIT, F.lit(True)), on, "left")
 
 
-def append_checked_rows(store: TableStore, batch: DataFrame,
-                        run_id: str | None = None) -> DataFrame:
-    """Append typed order items to the stored items table, rejecting bad rows.
-
-    A batch row is rejected when a required column is NULL (``null``), when
-    its (order_id, order_item_id) is already stored (``key_exists``), when
-    that pair comes with different values within the batch
-    (``conflicting_rows``), or when its order, product or seller is not in
-    the stored tables (``fk:<table>``).  Exact repeats within the batch are
-    appended once.  Rejected rows are written to ``rejected_append_items``
-    with their reason.  Returns the stored table after the append.
+def append_checked_rows(store: TableStore, batch: DataFrame, run_id: str | None = None,
+                        table: str = ITEMS) -> DataFrame:
+    """Append typed rows to a stored star table, rejecting rows that break its rules.
+
+    The batch is cast to the table's declared types.  A row is rejected
+    when a required column is NULL (``null``), when its primary key is
+    already stored (``key_exists``), when that key comes with different
+    values within the batch (``conflicting_rows``), or when a reference
+    matches no stored parent row (``fk:<table>``).  Exact repeats within the
+    batch are appended once.  Rejected rows are written to
+    ``rejected_append_<table>`` with their reason.  Returns the stored table
+    after the append.
     """
     run_id = run_id or new_run_id()
-    rules = RULES[ITEMS]
+    rules = RULES[table]
     key = list(rules.key)
-    stored = store.read(ITEMS)
-    rows = _conform(batch, ITEMS).distinct()
+    stored = store.read(table)
+    rows = _conform(batch, table).distinct()
     columns = rows.columns
 
     incomplete = reduce(or_, [F.col(c).isNull() for c in rules.required])
@@ -78,9 +80,9 @@ def append_checked_rows(store: TableStore, batch: DataFrame,
                         .withColumn(REASON, F.lit(f"fk:{fk.parent}")))
         rows = flagged.where(F.col(_HIT).isNotNull()).select(*columns)
 
-    store.write("rejected_append_items", reduce(DataFrame.unionByName, rejected), run_id)
-    store.write(ITEMS, stored.unionByName(rows), run_id)
-    return store.read(ITEMS)
+    store.write(f"rejected_append_{table}", reduce(DataFrame.unionByName, rejected), run_id)
+    store.write(table, stored.unionByName(rows), run_id)
+    return store.read(table)
 
 
 def latest_per_order(batch: DataFrame, arrival: str) -> DataFrame:
