@@ -16,16 +16,17 @@ The result is one DataFrame per table with every distinct row and a
 Plan shape: the rows are hash-partitioned once on the full primary key;
 the de-duplication and the per-key row count then reuse that partitioning,
 so steps 1 to 3 cost a single shuffle.  Rows with a NULL key part never
-enter that window, so a flood of NULL keys cannot gather in one task.
-Each reference check is one join against the parent's distinct kept keys;
-adaptive execution broadcasts small parents and splits hot keys of the
-child side.
+enter that exchange, so a flood of NULL keys cannot gather in one task.
+Each reference check is one join against the parent's kept keys (unique
+by construction); adaptive execution broadcasts small parents and splits
+hot keys of the child side.  ``enforce_keys`` builds only the kept rows
+(filters and semi joins); ``annotate_keys`` labels every row in one chain.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def _any_null(columns: tuple[str, ...]):
 
 
 def _split(df: DataFrame, rules: TableRules, parents: dict[str, DataFrame] | None,
-           with_rejected: bool = True) -> tuple[DataFrame, list[DataFrame]]:
+           with_rejected: bool = False) -> tuple[DataFrame, list[DataFrame]]:
     """The kept rows of ``df`` and the rejected rows, one frame per rule."""
     key = list(rules.key)
     columns = df.columns
@@ -83,10 +84,33 @@ def annotate_keys(df: DataFrame, rules: TableRules,
 
     ``parents`` maps a parent table name to its kept rows; the parent's key
     column is the referencing column's name.
+
+    One chain, each step computed once: rows with a NULL key part are set
+    aside first (they are rejected anyway, and hashing them on the key would
+    gather them all in one task); the rest are hash-partitioned on the key,
+    de-duplicated and counted per key in that partitioning; each reference
+    is one left join that only marks rows not yet rejected.
     """
-    kept, rejected = _split(df, rules, parents)
-    kept = kept.withColumn(REJECT, F.lit(None).cast("string"))
-    return reduce(DataFrame.unionByName, rejected, kept)
+    key = list(rules.key)
+    columns = df.columns
+    key_complete = reduce(and_, [F.col(k).isNotNull() for k in key])
+    no_key = (df.where(~key_complete).distinct()
+              .withColumn(REJECT, F.lit("null")))
+    deduped = df.where(key_complete).repartition(*key).distinct()
+    missing_required = _any_null(rules.required)
+    holders = F.count(F.when(~missing_required, F.lit(1))).over(Window.partitionBy(*key))
+    rule = (F.when(missing_required, F.lit("null"))
+            .when(holders > 1, F.lit("duplicate_key")))
+    annotated = deduped.select(*columns, rule.alias(REJECT))
+    for fk in rules.foreign_keys:
+        if parents is None or fk.parent not in parents:
+            raise ValueError(f"parent table {fk.parent} is needed to check {fk.table}.{fk.column}")
+        # Kept parent keys are unique, so the join cannot multiply child rows.
+        parent_keys = parents[fk.parent].select(F.col(fk.column), F.lit(True).alias(_MATCH))
+        joined = annotated.join(parent_keys, fk.column, "left")
+        orphan = F.when(F.col(_MATCH).isNull(), F.lit(f"fk:{fk.parent}"))
+        annotated = joined.select(*columns, F.coalesce(F.col(REJECT), orphan).alias(REJECT))
+    return annotated.unionByName(no_key)
 
 
 def kept_rows(annotated: DataFrame) -> DataFrame:
