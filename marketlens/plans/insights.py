@@ -18,7 +18,7 @@ from ..functions.calendar import (day_span, month_key, months_between_keys,
 from ..functions.measures import count_where, mean2, money2, pct2, ratio2
 from ..operators.ordering import order_statistics, running_totals
 from ..session import ensure_checkpoint_dir
-from .views import category_items, delivery_metrics, order_facts, order_payments, order_revenue
+from .views import category_items, delivery_metrics, order_payments, order_revenue
 
 
 def cohort_retention(person_orders: DataFrame) -> DataFrame:
@@ -296,11 +296,6 @@ def orders_by_status_month(orders: DataFrame) -> DataFrame:
                           pct2(F.col("orders"), month_total).alias("share_pct"))
 
 
-def order_level(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Orders with items, revenue and delivery measures (shared by several reports)."""
-    return order_facts(orders, items)
-
-
 def freight_to_price_by_route(items: DataFrame, sellers: DataFrame, orders: DataFrame,
                               customers: DataFrame) -> DataFrame:
     """Freight against price per (seller state, customer state) route.
