@@ -62,9 +62,10 @@ def rfm_scores(orders: DataFrame, items: DataFrame, customers: DataFrame) -> Dat
                .join(customers.select("customer_id", "customer_unique_id"), "customer_id", "inner"))
     ensure_checkpoint_dir(orders.sparkSession)
     # One row per person, computed once and reused by every statistic below.
+    # Revenue rows are one per order, so the row count is the order count.
     per_person = revenue.groupBy("customer_unique_id").agg(
         F.max("purchase_date").alias("last_date"),
-        F.count_distinct("order_id").alias("frequency"),
+        F.count(F.lit(1)).alias("frequency"),
         money2(F.sum("gross_revenue")).alias("monetary")).checkpoint(eager=True)
     summary = per_person.agg(F.max("last_date").alias("latest"),
                              F.count(F.lit(1)).alias("persons")).first()

@@ -168,8 +168,9 @@ def top_customers(revenue: DataFrame, customers: DataFrame, n: int = 20) -> Data
     """The ``n`` people with the largest lifetime gross revenue."""
     joined = revenue.join(customers.select("customer_id", "customer_unique_id"),
                           "customer_id", "inner")
+    # Revenue rows are one per order, so counting rows counts distinct orders.
     per_person = joined.groupBy("customer_unique_id").agg(
-        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("orders"),
         F.sum("gross_revenue").alias("total"),
         mean2(F.col("gross_revenue")).alias("avg_order_value"))
     return (per_person.orderBy(F.desc("total"), F.asc("customer_unique_id")).limit(n)
