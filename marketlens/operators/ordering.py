@@ -9,8 +9,9 @@ values with every task bounded:
 
 1. range-partition the rows on (group, order) columns; Spark samples the
    key distribution, so a hot group is cut across several partitions;
-2. tag each row with its partition and cut the lineage with a reliable
-   checkpoint so the partitioning is fixed;
+2. sort inside each partition, tag each row with its partition and
+   position, and cut the lineage with a reliable checkpoint so the
+   partitioning is fixed;
 3. number the rows and accumulate sums inside each (partition, group);
 4. a group can only continue across a partition boundary as the first or
    last group of a partition, so per partition at most two groups need an
@@ -34,6 +35,7 @@ from pyspark.sql import functions as F
 from ..session import ensure_checkpoint_dir
 
 _PART = "_range_part"
+_POS = "_range_pos"
 _LOCAL_SEQ = "_local_seq"
 _OFFSET_SEQ = "_offset_seq"
 
@@ -43,9 +45,17 @@ def _sort_exprs(order_by: list[Column | str]) -> list[Column]:
 
 
 def _ranged(df: DataFrame, group_by: list[str], order_by: list[Column]) -> DataFrame:
+    """Rows range-partitioned and sorted on (group, order), tagged and checkpointed.
+
+    ``_range_part`` is the partition and ``_range_pos`` increases with the
+    sort order inside it, so a partition's first and last rows are found by
+    an aggregate on two numbers.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    ranged = (df.repartitionByRange(*[F.col(g).asc_nulls_first() for g in group_by], *order_by)
-              .withColumn(_PART, F.spark_partition_id()))
+    keys = [*[F.col(g).asc_nulls_first() for g in group_by], *order_by]
+    ranged = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+              .withColumn(_PART, F.spark_partition_id())
+              .withColumn(_POS, F.monotonically_increasing_id()))
     return ranged.checkpoint(eager=True)
 
 
@@ -65,13 +75,12 @@ def _segmented(df: DataFrame, group_by: list[str], order_by: list[Column | str],
         local = local.withColumn(f"_local_{name}", F.sum(value).over(running))
 
     # Groups at the edges of each partition: the only ones that can span partitions.
-    group_struct = F.struct(*[F.col(g) for g in group_by]) if group_by else F.lit(0)
-    edges = ranged.groupBy(_PART).agg(F.min(group_struct).alias("_first"),
-                                      F.max(group_struct).alias("_last"))
+    # They sit in each partition's first and last row (at most 2 per partition).
+    edges = ranged.groupBy(_PART).agg(F.min(_POS).alias("_lo"), F.max(_POS).alias("_hi"))
     if group_by:
-        edge_keys = (edges.select(_PART, F.col("_first.*"))
-                     .unionByName(edges.select(_PART, F.col("_last.*")))
-                     .distinct())
+        edge_positions = edges.select(_PART, F.explode(F.array("_lo", "_hi")).alias(_POS))
+        edge_keys = (ranged.join(F.broadcast(edge_positions), [_PART, _POS], "left_semi")
+                     .select(_PART, *group_by).distinct())
     else:
         edge_keys = edges.select(_PART)
     keys = [_PART, *group_by]

@@ -56,3 +56,27 @@ def test_order_statistics_with_repeats(spark):
     ordered = sorted(values)
     assert found == {k: ordered[k - 1] for k in ranks}
     assert order_statistics(df, "x", [64]) == {}
+
+
+def test_hot_group_split_across_partitions(spark):
+    rows = _rows(n_hot=5000, n_cold=300, seed=9)
+    df = spark.createDataFrame(rows, "g string, t int, id string, v decimal(10,2)").repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = sequence_within(df, ["g"], ["t", "id"])
+        got = {r["id"]: r["seq"] for r in numbered.collect()}
+        cum = running_totals(df, [F.col("v").asc(), F.col("id").asc()], {"cum": "v"}, "rank",
+                             group_by=["g"])
+        got_cum = {r["id"]: (r["rank"], r["cum"]) for r in cum.collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    groups = {}
+    for g, t, i, v in rows:
+        groups.setdefault(g, []).append((t, i, v))
+    for members in groups.values():
+        for n, (_, i, _) in enumerate(sorted(members), start=1):
+            assert got[i] == n
+        total = Decimal(0)
+        for n, (_, i, v) in enumerate(sorted(members, key=lambda m: (m[2], m[1])), start=1):
+            total += v
+            assert got_cum[i] == (n, total)
