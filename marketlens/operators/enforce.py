@@ -41,41 +41,26 @@ def _any_null(columns: tuple[str, ...]):
     return reduce(or_, [F.col(c).isNull() for c in columns])
 
 
-def _split(df: DataFrame, rules: TableRules, parents: dict[str, DataFrame] | None,
-           with_rejected: bool = False) -> tuple[DataFrame, list[DataFrame]]:
-    """The kept rows of ``df`` and the rejected rows, one frame per rule."""
+def enforce_keys(df: DataFrame, rules: TableRules,
+                 parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Only the kept rows of ``df``: filters, one key window and semi joins.
+
+    Rows missing a required value are filtered before the key exchange, so
+    NULL keys never gather in one task.
+    """
     key = list(rules.key)
     columns = df.columns
-    deduped = df.repartition(*key).distinct()
-    missing_required = _any_null(rules.required)
+    complete = df.where(~_any_null(rules.required))
+    deduped = complete.repartition(*key).distinct()
     holders = F.count(F.lit(1)).over(Window.partitionBy(*key))
-    counted = deduped.where(~missing_required).select(*columns, holders.alias("_holders"))
-    kept = counted.where(F.col("_holders") == 1).select(*columns)
-    rejected = []
-    if with_rejected:
-        rejected.append(deduped.where(missing_required).withColumn(REJECT, F.lit("null")))
-        rejected.append(counted.where(F.col("_holders") > 1).select(
-            *columns, F.lit("duplicate_key").alias(REJECT)))
-
+    kept = (deduped.select(*columns, holders.alias("_holders"))
+            .where(F.col("_holders") == 1).select(*columns))
     for fk in rules.foreign_keys:
         if parents is None or fk.parent not in parents:
             raise ValueError(f"parent table {fk.parent} is needed to check {fk.table}.{fk.column}")
-        # Kept parent keys are unique, so neither join can multiply child rows.
-        parent_keys = parents[fk.parent].select(F.col(fk.column), F.lit(True).alias(_MATCH))
-        if not with_rejected:
-            kept = kept.join(parent_keys.select(fk.column), fk.column, "left_semi")
-            continue
-        joined = kept.join(parent_keys, fk.column, "left")
-        rejected.append(joined.where(F.col(_MATCH).isNull()).select(
-            *columns, F.lit(f"fk:{fk.parent}").alias(REJECT)))
-        kept = joined.where(F.col(_MATCH).isNotNull()).select(*columns)
-    return kept, rejected
-
-
-def enforce_keys(df: DataFrame, rules: TableRules,
-                 parents: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Only the kept rows of ``df`` (no rejected branches in the plan)."""
-    return _split(df, rules, parents, with_rejected=False)[0]
+        # Kept parent keys are unique; a semi join keeps children with a parent.
+        kept = kept.join(parents[fk.parent].select(F.col(fk.column)), fk.column, "left_semi")
+    return kept
 
 
 def annotate_keys(df: DataFrame, rules: TableRules,
