@@ -50,3 +50,28 @@ def test_rerun_gives_the_same_tables(spark):
     second = sorted(tuple(r) for r in build_warehouse(spark, staging, store).collect())
     assert first == second
     assert sorted(tuple(r) for r in store.read("fact_order_items").collect()) == items
+
+
+def test_checked_append_to_payments(spark):
+    from decimal import Decimal
+
+    from marketlens.plans.maintenance import append_checked_rows
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="append-"))
+    build_warehouse(spark, _faulty(spark), store)
+    # Made-up payment batch: one new, one already stored, one conflicting pair,
+    # one exact repeat, one for an unknown order.
+    batch = spark.createDataFrame(
+        [("o7", 1, "boleto", 1, Decimal("66.00")), ("o7", 1, "boleto", 1, Decimal("66.00")),
+         ("o1", 1, "credit_card", 3, Decimal("160.00")),
+         ("o4", 2, "voucher", 1, Decimal("1.00")), ("o4", 2, "voucher", 1, Decimal("2.00")),
+         ("o404", 1, "boleto", 1, Decimal("9.00"))],
+        "order_id string, payment_seq int, payment_type string, installments int, "
+        "payment_value decimal(12,2)")
+    before = store.read("fact_payments").count()
+    after = append_checked_rows(store, batch, table="fact_payments")
+    assert after.count() == before + 1
+    reasons = sorted((r["order_id"], r["reject_reason"])
+                     for r in store.read("rejected_append_fact_payments").collect())
+    assert reasons == [("o1", "key_exists"), ("o4", "conflicting_rows"),
+                       ("o4", "conflicting_rows"), ("o404", "fk:fact_orders")]
