@@ -4,13 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import quality_rules
+from ..session import scratch_folder
+from . import quality_rules, secret_scan, source_mixture, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of all sources takes from each document."""
+    return source_mixture.mixture(_table(spark, folder, "documents"))
+
+
+def web_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as deduplicated archives; the records read back from them."""
+    archives = f"{scratch_folder(spark, 'archives')}/warc"
+    warc.write_archives(_table(spark, folder, "pages"), archives)
+    return warc.read_archives(spark, archives)
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document."""
+    return secret_scan.digest(secret_scan.find_secrets(_table(spark, folder, "documents")))
+
+
 def quality_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """Text measures and the quality verdict of every document."""
     return quality_rules.judge(_table(spark, folder, "documents"))
