@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import scratch_folder
+from . import near_duplicates as near
 from . import quality_rules, secret_scan, source_mixture, warc
 
 
@@ -24,6 +25,11 @@ def web_archives(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_archives(spark, archives)
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates of every document, and its number of links."""
+    return near.near_duplicates(_table(spark, folder, "documents"))
+
+
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document."""
     return secret_scan.digest(secret_scan.find_secrets(_table(spark, folder, "documents")))
