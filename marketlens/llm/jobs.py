@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import scratch_folder
+from . import decontaminate, quality_rules, secret_scan, source_mixture, warc
 from . import near_duplicates as near
-from . import quality_rules, secret_scan, source_mixture, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,6 +35,12 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     return secret_scan.digest(secret_scan.find_secrets(_table(spark, folder, "documents")))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents into which benchmark items leaked, with the items and scores."""
+    found = decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "item_id", "aligned_words", "score")
+
+
 def quality_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """Text measures and the quality verdict of every document."""
     return quality_rules.judge(_table(spark, folder, "documents"))
