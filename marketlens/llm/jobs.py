@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import scratch_folder
-from . import decontaminate, quality_rules, secret_scan, source_mixture, warc
+from . import decontaminate, quality_rules, secret_scan, source_mixture, token_files, warc
 from . import near_duplicates as near
 
 
@@ -25,6 +27,20 @@ def web_archives(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_archives(spark, archives)
 
 
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents as binary files; what the files hold per document."""
+    return tokenized(_table(spark, folder, "documents"))
+
+
+def tokenized(docs: DataFrame, tokenizer: str = "byte_bpe_50k.json") -> DataFrame:
+    """``docs`` as token files, read back; ``tokenizer`` is a file in the folder TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], tokenizer), encoding="utf-8") as file:
+        tokenizer_json = file.read()
+    files = f"{scratch_folder(docs.sparkSession, 'token-files')}/ids"
+    token_files.write_tokens(docs, files, tokenizer_json)
+    return token_files.read_tokens(docs.sparkSession, files)
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates of every document, and its number of links."""
     return near.near_duplicates(_table(spark, folder, "documents"))
