@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import scratch_folder
-from . import decontaminate, quality_rules, secret_scan, source_mixture, token_files, warc
+from . import decontaminate, lattice_lm, quality_rules, secret_scan, source_mixture, token_files, warc
 from . import near_duplicates as near
 
 
@@ -15,6 +16,17 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer_file(name: str) -> bytes:
+    """A file of the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
+def _fold(folds: int) -> Column:
+    """One of ``folds`` equal parts of the documents, by doc_id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of all sources takes from each document."""
     return source_mixture.mixture(_table(spark, folder, "documents"))
@@ -27,6 +39,12 @@ def web_archives(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_archives(spark, archives)
 
 
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document under a subword and a word model; one part in seven is held out."""
+    return lattice_lm.score_documents(
+        _table(spark, folder, "documents"), _tokenizer_file("piece_bpe_32k.model"), _fold(7) == 2)
+
+
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write the token ids of all documents as binary files; what the files hold per document."""
     return tokenized(_table(spark, folder, "documents"))
@@ -34,10 +52,8 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenized(docs: DataFrame, tokenizer: str = "byte_bpe_50k.json") -> DataFrame:
     """``docs`` as token files, read back; ``tokenizer`` is a file in the folder TOKENIZER_DIR names."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], tokenizer), encoding="utf-8") as file:
-        tokenizer_json = file.read()
     files = f"{scratch_folder(docs.sparkSession, 'token-files')}/ids"
-    token_files.write_tokens(docs, files, tokenizer_json)
+    token_files.write_tokens(docs, files, _tokenizer_file(tokenizer).decode())
     return token_files.read_tokens(docs.sparkSession, files)
 
 
