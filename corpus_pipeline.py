@@ -1,17 +1,59 @@
-"""The corpus pipeline: from raw documents to token files, one stage after another."""
+"""From raw documents to token files: the stages of the corpus pipeline, in order.
+
+Each stage takes the session, the documents its predecessor kept and the folder
+of the other tables, and returns documents with the same columns; the last one
+returns what the token files hold.  ``run`` writes every stage's result before
+the next begins, so no stage depends on the executors that ran an earlier one.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.llm import quality_rules
+from marketlens.llm import decontaminate, jobs, near_duplicates, quality_rules, source_mixture
+from marketlens.session import scratch_folder
 
 
-def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that no quality rule rejects."""
+def drop_bad_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that no quality rule marks."""
     return quality_rules.keep_good(docs)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    return near_duplicates.keep_one_of_each(docs)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without benchmark items."""
+    return decontaminate.drop_leaked(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The mix of all sources; a document comes as often as the mix uses it."""
+    return source_mixture.mix_documents(docs)
+
+
+def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Position, length and checksum of every document in the token files."""
+    return jobs.tokenized(docs)
+
+
 STAGES = [
-    ("quality rules", keep_good_documents),
+    ("quality rules", drop_bad_documents),
+    ("near duplicates", drop_near_duplicates),
+    ("benchmark decontamination", drop_benchmark_leaks),
+    ("source mixture", mix_sources),
+    ("token files", write_token_files),
 ]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents in ``sf_dir``; returns the last one's result."""
+    folder = scratch_folder(spark, "corpus-pipeline")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for number, (_, stage) in enumerate(STAGES, 1):
+        written = f"{folder}/stage-{number}"
+        stage(spark, docs, sf_dir).write.parquet(written)
+        docs = spark.read.parquet(written)
+    return docs

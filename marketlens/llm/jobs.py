@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_folder
-from . import decontaminate, lattice_lm, quality_rules, secret_scan, source_mixture, token_files, warc
+from . import compression_quality, decontaminate, lattice_lm, quality_rules, secret_scan, source_mixture, token_files, warc
 from . import near_duplicates as near
 
 
@@ -45,6 +45,12 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
         _table(spark, folder, "documents"), _tokenizer_file("piece_bpe_32k.model"), _fold(7) == 2)
 
 
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, learned from labels; one part in five is held out."""
+    return compression_quality.score_documents(
+        _table(spark, folder, "documents"), _table(spark, folder, "labels"), _fold(5) == 0)
+
+
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write the token ids of all documents as binary files; what the files hold per document."""
     return tokenized(_table(spark, folder, "documents"))

@@ -35,7 +35,7 @@ SIMILARITY = 0.8
 RECALL = 0.9999
 MAX_BANDS = 24
 #: Most members of a block; two blocks are compared at a time.
-BLOCK = 1000
+BLOCK = 500
 #: Narrow rows of bucket members that are broadcast rather than shuffled.
 BROADCAST_ROWS = 2_000_000
 

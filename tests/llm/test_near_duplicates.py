@@ -58,7 +58,7 @@ def expected():
     return {i: (label[i], len(links[i])) for i in range(len(sets))}
 
 
-@pytest.mark.parametrize("block", [1000, 50])
+@pytest.mark.parametrize("block", [500, 50])
 def test_classes_and_links_equal_all_pairs(spark, expected, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
     docs = spark.createDataFrame([(i, t, "clash", 3) for i, t in enumerate(texts())], SCHEMA).repartition(6)
