@@ -9,13 +9,16 @@ such as ``'01310'`` as the year 1310).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number: optional sign, digits, optional fraction.
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# A plain decimal number: optional sign, digits, optional fraction.  The end is
+# \z, since $ also matches before a final line end.
+PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Exactly 'yyyy-MM-dd HH:mm:ss'.
-WALL_CLOCK = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+WALL_CLOCK = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -76,11 +79,12 @@ def text_to_date(c: Column | str) -> Column:
 
 
 def converts(kind: str, c: Column | str) -> Column:
-    """The typed value of ``c`` under the conversion ``kind``."""
+    """The typed value of ``c`` under the conversion ``kind``, such as 'int' or 'decimal(10,2)'."""
     if kind == "int":
         return text_to_int(c)
-    if kind == "decimal":
-        return text_to_decimal(c, 38, 2)
+    if kind.startswith("decimal"):
+        precision, scale = map(int, re.findall("[0-9]+", kind))
+        return text_to_decimal(c, precision, scale)
     if kind == "timestamp":
         return text_to_timestamp(c)
     if kind == "timestamp19":

@@ -20,9 +20,9 @@ SELECT 'stg_order_items' AS table_name, 'order_item_id' AS column_name, 'not_con
 UNION ALL
 SELECT 'stg_order_items' AS table_name, 'shipping_limit_date' AS column_name, 'not_convertible' AS rule, (SELECT count(*) FROM stg_order_items WHERE NOT (shipping_limit_date IS NULL OR shipping_limit_date = '') AND NOT coalesce(regexp_full_match(shipping_limit_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') AND TRY_STRPTIME(shipping_limit_date, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false)) AS violations
 UNION ALL
-SELECT 'stg_order_items' AS table_name, 'price' AS column_name, 'not_convertible' AS rule, (SELECT count(*) FROM stg_order_items WHERE NOT (price IS NULL OR price = '') AND NOT coalesce(regexp_full_match(price, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AND TRY_CAST(price AS DECIMAL(38,2)) IS NOT NULL, false)) AS violations
+SELECT 'stg_order_items' AS table_name, 'price' AS column_name, 'not_convertible' AS rule, (SELECT count(*) FROM stg_order_items WHERE NOT (price IS NULL OR price = '') AND NOT coalesce(regexp_full_match(price, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AND TRY_CAST(price AS DECIMAL(10,2)) IS NOT NULL, false)) AS violations
 UNION ALL
-SELECT 'stg_order_items' AS table_name, 'freight_value' AS column_name, 'not_convertible' AS rule, (SELECT count(*) FROM stg_order_items WHERE NOT (freight_value IS NULL OR freight_value = '') AND NOT coalesce(regexp_full_match(freight_value, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AND TRY_CAST(freight_value AS DECIMAL(38,2)) IS NOT NULL, false)) AS violations
+SELECT 'stg_order_items' AS table_name, 'freight_value' AS column_name, 'not_convertible' AS rule, (SELECT count(*) FROM stg_order_items WHERE NOT (freight_value IS NULL OR freight_value = '') AND NOT coalesce(regexp_full_match(freight_value, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AND TRY_CAST(freight_value AS DECIMAL(10,2)) IS NOT NULL, false)) AS violations
 UNION ALL
 SELECT 'stg_orders' AS table_name, 'order_id' AS column_name, 'too_long' AS rule, (SELECT count(*) FROM stg_orders WHERE length(order_id) > 64) AS violations
 UNION ALL
@@ -48,7 +48,7 @@ SELECT 'stg_payments' AS table_name, 'payment_sequential' AS column_name, 'not_c
 UNION ALL
 SELECT 'stg_payments' AS table_name, 'payment_installments' AS column_name, 'not_convertible' AS rule, (SELECT count(*) FROM stg_payments WHERE NOT (payment_installments IS NULL OR payment_installments = '') AND NOT coalesce(regexp_full_match(payment_installments, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AND TRY_CAST(ROUND(TRY_CAST(payment_installments AS DECIMAL(38,10)), 0) AS INTEGER) IS NOT NULL, false)) AS violations
 UNION ALL
-SELECT 'stg_payments' AS table_name, 'payment_value' AS column_name, 'not_convertible' AS rule, (SELECT count(*) FROM stg_payments WHERE NOT (payment_value IS NULL OR payment_value = '') AND NOT coalesce(regexp_full_match(payment_value, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AND TRY_CAST(payment_value AS DECIMAL(38,2)) IS NOT NULL, false)) AS violations
+SELECT 'stg_payments' AS table_name, 'payment_value' AS column_name, 'not_convertible' AS rule, (SELECT count(*) FROM stg_payments WHERE NOT (payment_value IS NULL OR payment_value = '') AND NOT coalesce(regexp_full_match(payment_value, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AND TRY_CAST(payment_value AS DECIMAL(12,2)) IS NOT NULL, false)) AS violations
 UNION ALL
 SELECT 'stg_products' AS table_name, 'product_id' AS column_name, 'too_long' AS rule, (SELECT count(*) FROM stg_products WHERE length(product_id) > 64) AS violations
 UNION ALL

@@ -159,10 +159,10 @@ CONVERSION_RULES: dict[str, dict[str, str]] = {
         "order_estimated_delivery_date": "timestamp"},
     "stg_order_items": {
         "order_item_id": "int", "shipping_limit_date": "timestamp",
-        "price": "decimal", "freight_value": "decimal"},
+        "price": "decimal(10,2)", "freight_value": "decimal(10,2)"},
     "stg_payments": {
         "payment_sequential": "int", "payment_installments": "int",
-        "payment_value": "decimal"},
+        "payment_value": "decimal(12,2)"},
     "stg_reviews": {
         "review_score": "int", "review_creation_date": "timestamp19",
         "review_answer_timestamp": "timestamp19"},
@@ -172,11 +172,3 @@ CONVERSION_RULES: dict[str, dict[str, str]] = {
         "product_height_cm": "int", "product_width_cm": "int"},
     "stg_sellers": {"seller_zip_code_prefix": "int"},
 }
-
-# Staging table behind each star table (for reports over raw inputs).
-STAR_SOURCE = {
-    "dim_customers": "stg_customers", "dim_products": "stg_products",
-    "dim_sellers": "stg_sellers", "fact_orders": "stg_orders",
-    "fact_order_items": "stg_order_items", "fact_payments": "stg_payments",
-    "fact_reviews": "stg_reviews",
-}

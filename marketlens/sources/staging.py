@@ -52,14 +52,14 @@ def read_staging(spark: SparkSession, folder: str,
 
 
 def load_staging_csv(spark: SparkSession, path: str | list[str], table: str, *,
-                     escape: str = "\\", null_value: str | None = None,
-                     multi_line: bool = False) -> DataFrame:
+                     escape: str = "\\", null_value: str | None = None) -> DataFrame:
     """Read a comma-separated export into the all-text staging table.
 
     Columns bind by position to the declared names, the header line is
     skipped, missing fields stay missing (NULL or blank, both mean missing
-    downstream) and all other text is kept byte for byte: no trimming and
-    no quote or escape rewriting beyond the CSV rules.
+    downstream) and all other text is kept byte for byte: no trimming, and
+    only an escaped quote is rewritten.  Quoted fields may hold line breaks, so
+    a file is read by one task; large exports should arrive as many files.
     """
     schema = _schema_for(table)
     reader = (spark.read.schema(schema)
@@ -67,10 +67,12 @@ def load_staging_csv(spark: SparkSession, path: str | list[str], table: str, *,
               .option("sep", ",")
               .option("quote", '"')
               .option("escape", escape)
+              .option("charToEscapeQuoteEscaping", "\0")  # a double backslash stays double
               .option("mode", "PERMISSIVE")
               .option("ignoreLeadingWhiteSpace", "false")
               .option("ignoreTrailingWhiteSpace", "false")
-              .option("multiLine", "true" if multi_line else "false")
+              .option("multiLine", "true")
+              .option("lineSep", "\n")
               .option("enforceSchema", "true"))
     if null_value is not None:
         reader = reader.option("nullValue", null_value)

@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from marketlens.plans import reports, views
 from marketlens.plans.warehouse import Warehouse
+from marketlens.schemas import STAGING_SCHEMAS
 from marketlens.sources.staging import load_review_csv, load_staging_csv
 
 from .fixture_rows import staging_frames
@@ -31,6 +34,20 @@ def test_lf_export_with_quotes_and_backslash_escapes(spark):
                     ("s3", "20000", 'say "hi"', "RJ")]
 
 
+@pytest.mark.parametrize("table", [t for t in STAGING_SCHEMAS if t != "stg_reviews"])
+def test_lf_export_keeps_every_character_of_quoted_text(spark, table):
+    columns = STAGING_SCHEMAS[table].fieldNames()
+    # Made-up field values with what a CSV reader may change.
+    values = ["a\rb", "a\nb", "a\r\nb", "x, y", 'say "hi"', "two \\\\ slashes", " spaces ", "é😀", "plain"]
+    row = [values[i % len(values)] for i in range(len(columns))]
+    rows = [row, row[::-1], (values * 2)[3:3 + len(columns)]]
+    field = lambda v: '"' + v.replace('"', '\\"') + '"' if set(v) & set(',"\r\n') else v
+    lines = [",".join(columns), *(",".join(map(field, r)) for r in rows)]
+    folder = tempfile.mkdtemp(prefix="csv-")
+    _write(folder, "part-1.csv", ("\n".join(lines) + "\n").encode())
+    assert sorted(map(tuple, rows)) == sorted(tuple(r) for r in load_staging_csv(spark, folder, table).collect())
+
+
 def test_review_export_keeps_line_breaks_inside_quotes(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     header = (b"review_id,order_id,review_score,review_comment_title,review_comment_message,"

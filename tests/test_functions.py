@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import (month_key, month_label_long, month_label_short,
                                            whole_days, whole_hours)
-from marketlens.functions.cleaning import text_to_decimal, text_to_int, text_to_timestamp
+from marketlens.functions.cleaning import converts, text_to_decimal, text_to_int, text_to_timestamp
 from marketlens.functions.measures import mean2, pct2, ratio2
 
 
@@ -35,6 +35,17 @@ def test_text_to_timestamp_is_strict_and_zone_free(spark):
     assert got == [dt.datetime(2017, 10, 15, 0, 30), None, None, None, None]
 
 
+def test_text_that_ends_in_a_line_end_is_no_value(spark):
+    for end in ("\n", "\r", "\r\n"):
+        assert _one(spark, ["5" + end], text_to_int("v")) == [None]
+        assert _one(spark, ["12.90" + end], text_to_decimal("v", 10)) == [None]
+        assert _one(spark, ["2018-01-01 10:00:00" + end], text_to_timestamp("v")) == [None]
+
+
+def test_conversions_know_how_large_a_column_is(spark):
+    assert _one(spark, ["123456789.00", "99999999.99"], converts("decimal(10,2)", "v")) == [None, Decimal("99999999.99")]
+
+
 def test_calendar_in_a_daylight_saving_gap(spark):
     df = spark.createDataFrame([("2017-10-15 00:30:00", "2017-10-15 02:00:00")], "a string, b string")
     a, b = text_to_timestamp("a"), text_to_timestamp("b")
