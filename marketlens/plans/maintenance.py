@@ -6,9 +6,9 @@
 * ``merge_order_exports`` upserts an order export into the stored orders
   table by ``order_id``; the later row of an id wins.
 
-Both write a new version of the stored table through ``TableStore``, so a
-failed run leaves the previous version visible and a repeated run gives
-the same table.
+Both write only the new rows.  They become visible as a new version of the
+table through ``TableStore``, so a failed run leaves the previous version
+visible and a repeated run gives the same table.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..operators.transforms import build_fact_orders
 from ..schemas import RULES, STAR_SCHEMAS
+from ..session import ensure_checkpoint_dir
 from ..sources.store import TableStore, new_run_id
 
 ITEMS = "fact_order_items"
@@ -33,11 +34,6 @@ def _conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in STAR_SCHEMAS[table].fields])
 
 
-def _flag_matches(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
-    """``df`` with ``_hit`` true where its ``on`` columns match a row of ``keys``."""
-    return df.join(keys.select(*on).distinct().withColumn(_HIT, F.lit(True)), on, "left")
-
-
 def append_checked_rows(store: TableStore, batch: DataFrame, run_id: str | None = None,
                         table: str = ITEMS) -> DataFrame:
     """Append typed rows to a stored star table, rejecting rows that break its rules.
@@ -50,43 +46,39 @@ def append_checked_rows(store: TableStore, batch: DataFrame, run_id: str | None
     batch are appended once.  Rejected rows are written to
     ``rejected_append_<table>`` with their reason.  Returns the stored table
     after the append.
+
+    Every row gets its reason in one chain of joins that runs once; stored
+    files are only read for their keys.
     """
     run_id = run_id or new_run_id()
+    ensure_checkpoint_dir(store.spark)
     rules = RULES[table]
     key = list(rules.key)
-    stored = store.read(table)
     rows = _conform(batch, table).distinct()
     columns = rows.columns
 
+    # Rows without a full key spread by their content, so they can't gather in one task.
+    no_key = reduce(or_, [F.col(c).isNull() for c in key])
+    same_key = Window.partitionBy(*key, F.when(no_key, F.xxhash64(*columns)))
     incomplete = reduce(or_, [F.col(c).isNull() for c in rules.required])
-    rejected = [rows.where(incomplete).withColumn(REASON, F.lit("null"))]
-    rows = rows.where(~incomplete)
-
-    flagged = _flag_matches(rows, stored, key)
-    rejected.append(flagged.where(F.col(_HIT).isNotNull()).select(*columns)
-                    .withColumn(REASON, F.lit("key_exists")))
-    rows = flagged.where(F.col(_HIT).isNull()).select(*columns)
-
-    versions = F.count(F.lit(1)).over(Window.partitionBy(*key))
-    counted = rows.withColumn("_versions", versions)
-    rejected.append(counted.where(F.col("_versions") > 1).select(*columns)
-                    .withColumn(REASON, F.lit("conflicting_rows")))
-    rows = counted.where(F.col("_versions") == 1).select(*columns)
-
+    labelled = rows.withColumn("_versions", F.count(F.lit(1)).over(same_key))
+    labelled = labelled.join(store.read(table).select(*key, F.lit(True).alias(_HIT)), key, "left").withColumn(
+        REASON, F.when(incomplete, "null").when(F.col(_HIT), "key_exists")
+        .when(F.col("_versions") > 1, "conflicting_rows"))
     for fk in rules.foreign_keys:
-        parent = store.read(fk.parent).select(F.col(fk.column))
-        flagged = _flag_matches(rows, parent, [fk.column])
-        rejected.append(flagged.where(F.col(_HIT).isNull()).select(*columns)
-                        .withColumn(REASON, F.lit(f"fk:{fk.parent}")))
-        rows = flagged.where(F.col(_HIT).isNotNull()).select(*columns)
-
-    store.write(f"rejected_append_{table}", reduce(DataFrame.unionByName, rejected), run_id)
-    store.write(table, stored.unionByName(rows), run_id)
+        parents = store.read(fk.parent).select(fk.column, F.lit(True).alias("_parent"))
+        orphan = F.when(F.col("_parent").isNull(), f"fk:{fk.parent}")
+        labelled = labelled.join(parents, fk.column, "left").select(
+            *columns, F.coalesce(REASON, orphan).alias(REASON))
+    labelled = labelled.select(*columns, REASON).checkpoint()
+
+    store.write(f"rejected_append_{table}", labelled.where(F.col(REASON).isNotNull()), run_id)
+    store.append(table, labelled.where(F.col(REASON).isNull()).select(*columns), run_id)
     return store.read(table)
 
 
 def latest_per_order(batch: DataFrame, arrival: str) -> DataFrame:
-    """Typed orders of an export batch, keeping the latest row of each order id.
+    """Typed orders of an export batch with ``arrival``, keeping the latest row of each order id.
 
     ``arrival`` orders the batch's rows (for example file and row position).
     ``max_by`` reduces each id map-side, so a much-repeated id stays cheap.
@@ -95,7 +87,7 @@ def latest_per_order(batch: DataFrame, arrival: str) -> DataFrame:
     columns = [f.name for f in STAR_SCHEMAS[ORDERS].fields]
     latest = (typed.where(F.col("order_id").isNotNull())
               .groupBy("order_id")
-              .agg(F.max_by(F.struct(*columns), F.col(arrival)).alias("row")))
+              .agg(F.max_by(F.struct(*columns, arrival), F.col(arrival)).alias("row")))
     return latest.select("row.*")
 
 
@@ -103,15 +95,9 @@ def merge_order_exports(store: TableStore, batch: DataFrame, arrival: str,
                         run_id: str | None = None) -> DataFrame:
     """Upsert one order export batch into the stored orders table by ``order_id``.
 
-    Stored rows whose id appears in the batch are replaced by the batch's
-    latest row for that id; new ids are inserted.  Merging the same batch
-    again changes nothing.  Returns the stored table after the merge.
+    ``arrival`` must order rows across batches too.  The stored row of an id is
+    the one that arrived last, so merging a batch again changes nothing, even
+    after later batches.  Returns the stored table after the merge.
     """
-    incoming = latest_per_order(batch, arrival)
-    if store.exists(ORDERS):
-        kept = store.read(ORDERS).join(incoming.select("order_id"), "order_id", "left_anti")
-        merged = kept.unionByName(incoming)
-    else:
-        merged = incoming
-    store.write(ORDERS, _conform(merged, ORDERS), run_id)
+    store.upsert(ORDERS, latest_per_order(batch, arrival), "order_id", arrival, run_id)
     return store.read(ORDERS)

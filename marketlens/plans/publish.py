@@ -86,6 +86,7 @@ def reset_warehouse_tables(spark: SparkSession, store: TableStore,
     schemas = {**STAGING_SCHEMAS, **STAR_SCHEMAS}
     for name, schema in schemas.items():
         store.write(name, spark.createDataFrame([], schema), run_id)
+        store.drop_superseded(name)
     frames = []
     for name in schemas:
         table = store.read(name)

@@ -96,10 +96,10 @@ def build_warehouse(spark: SparkSession, staging: dict[str, DataFrame], store: T
         outcome = F.when(F.col(REJECT).isNull(), "kept").otherwise("rejected")
         typed_columns = [F.col(f.name).cast(f.dataType) for f in STAR_SCHEMAS[name].fields]
         store.write_split(
-            annotated.select(*typed_columns, REJECT, outcome.alias(OUTCOME)),
+            annotated.select(*typed_columns, F.lit(name).alias("table_name"), REJECT, outcome.alias(OUTCOME)),
             OUTCOME,
             {"kept": (name, columns),
-             "rejected": (rejected_table_name(name), [*columns, REJECT])},
+             "rejected": (rejected_table_name(name), [*columns, "table_name", REJECT])},
             run_id)
         counts.append((name, store.read(name).count(),
                        store.read(rejected_table_name(name)).count()))

@@ -8,9 +8,14 @@ marker.  Readers always read the newest committed version, so
 * rerunning a job replaces tables instead of appending to them, and
 * two reruns with the same input give the same visible tables.
 
+A version lists the folders that hold its rows, so ``append`` adds a folder and
+leaves the stored files alone.  A table may hold several rows per key with a
+position; readers then see the row with the greatest position of each key.
+
 Markers are created under a temporary name and renamed into place through
 the Hadoop file system of the path, which is atomic on HDFS and local
-disks.  Superseded versions are left in place for the operator to prune.
+disks.  ``drop_superseded`` removes old rows that the same store object wrote;
+those of earlier runs are left for the operator to prune.
 """
 
 from __future__ import annotations
@@ -20,8 +25,11 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _COMMITS = "_commits"
+# Appended folders after which a table with positions is written anew, without replaced rows.
+COMPACT_AFTER = 20
 
 
 def new_run_id() -> str:
@@ -39,6 +47,7 @@ class TableStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._Path(self.root).getFileSystem(conf)
+        self._written: dict[str, set[str]] = {}
 
     # -- paths -----------------------------------------------------------
     def _table_dir(self, name: str) -> str:
@@ -76,11 +85,13 @@ class TableStore:
         return json.loads(text)
 
     def path_of(self, name: str) -> str:
-        return f"{self.root}/{self._manifest(name)['location']}"
+        """The folder of a table that was written in one go."""
+        return f"{self.root}/{self._manifest(name)['locations'][0]}"
 
-    def _commit(self, name: str, version: str, location: str | None = None,
-                columns: list[str] | None = None) -> None:
-        manifest = {"location": location or f"{name}/v-{version}", "columns": columns}
+    def _commit(self, name: str, version: str, locations: list[str],
+                columns: list[str] | None = None, latest: dict | None = None) -> None:
+        manifest = {"locations": locations, "columns": columns, "latest": latest}
+        self._written.setdefault(name, set()).add(locations[-1])
         commit_dir = self._Path(self._commit_dir(name))
         self._fs.mkdirs(commit_dir)
         tmp = self._Path(f"{self._commit_dir(name)}/.pending-{version}")
@@ -100,9 +111,51 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        self._commit(name, version)
+        self._commit(name, version, [f"{name}/v-{version}"])
         return target
 
+    def append(self, name: str, df: DataFrame, run_id: str | None = None) -> None:
+        """Add the rows of ``df`` to the stored table; its files stay as they are."""
+        version = run_id or new_run_id()
+        stored = self._manifest(name)
+        df.write.mode("errorifexists").parquet(f"{self._table_dir(name)}/v-{version}")
+        self._commit(name, version, [*stored["locations"], f"{name}/v-{version}"], stored["columns"])
+
+    def upsert(self, name: str, df: DataFrame, key: str, position: str,
+               run_id: str | None = None) -> None:
+        """Add rows that replace those with the same ``key`` and a smaller ``position``.
+
+        Only ``df`` is written, but for every ``COMPACT_AFTER``th time, when the
+        rows still current are written anew.
+        """
+        version = run_id or new_run_id()
+        stored = self._manifest(name) if self.exists(name) else {"locations": [], "latest": True}
+        before = stored["locations"]
+        if not stored["latest"]:  # rows without positions are older than all others
+            unplaced = F.lit(None).cast(df.schema[position].dataType).alias(position)
+            df, before = self.read(name).select("*", unplaced).unionByName(df), []
+        elif len(before) >= COMPACT_AFTER:
+            df, before = self._latest(self._rows(before).unionByName(df), key, position), []
+        df.write.mode("errorifexists").parquet(f"{self._table_dir(name)}/v-{version}")
+        columns = [c for c in df.columns if c != position]
+        self._commit(name, version, [*before, f"{name}/v-{version}"], columns,
+                     {"key": key, "position": position})
+
+    def _rows(self, locations: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.root}/{at}" for at in locations])
+
+    @staticmethod
+    def _latest(df: DataFrame, key: str, position: str) -> DataFrame:
+        newest = F.max_by(F.struct(*df.columns), F.struct(position)).alias("row")
+        return df.groupBy(key).agg(newest).select("row.*")
+
+    def drop_superseded(self, name: str) -> None:
+        """Delete rows that this object wrote and the table's current version no longer holds."""
+        current = set(self._manifest(name)["locations"])
+        for location in self._written.get(name, set()) - current:
+            self._fs.delete(self._Path(f"{self.root}/{location}"), True)
+        self._written[name] = self._written.get(name, set()) & current
+
     def write_split(self, df: DataFrame, column: str,
                     tables: dict[str, tuple[str, list[str]]], run_id: str | None = None) -> None:
         """Write ``df`` once, partitioned by ``column``, and publish each value as a table.
@@ -118,7 +171,7 @@ class TableStore:
         for value, (name, columns) in tables.items():
             part = f"{location}/{column}={value}"
             if self._fs.exists(self._Path(f"{self.root}/{part}")):
-                self._commit(name, version, part, columns)
+                self._commit(name, version, [part], columns)
             else:
                 empty = self.spark.createDataFrame([], df.select(*columns).schema)
                 self.write(name, empty, version)
@@ -126,7 +179,9 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         """The newest committed version of ``name``."""
         manifest = self._manifest(name)
-        df = self.spark.read.parquet(f"{self.root}/{manifest['location']}")
+        df = self._rows(manifest["locations"])
+        if manifest.get("latest"):
+            df = self._latest(df, **manifest["latest"])
         return df.select(*manifest["columns"]) if manifest.get("columns") else df
 
     def tables_under(self, prefix: str) -> list[str]:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
 
+from marketlens.plans.maintenance import append_checked_rows
+from marketlens.schemas import STAR_SCHEMAS
+from marketlens.sources import store as store_module
 from marketlens.sources.store import TableStore
 
 
@@ -25,3 +29,58 @@ def test_uncommitted_files_stay_invisible(spark):
     assert store.read("t").count() == 2
     with pytest.raises(FileNotFoundError):
         store.read("missing")
+
+
+def _files(root: str) -> set[str]:
+    return {os.path.join(d, f) for d, _, names in os.walk(root) for f in names if f.startswith("part-")}
+
+
+def test_append_leaves_stored_files_untouched(spark):
+    root = tempfile.mkdtemp(prefix="store-")
+    store = TableStore(spark, root)
+    store.write("t", spark.range(3))
+    before = _files(root)
+    store.append("t", spark.range(10, 12))
+    assert before < _files(root)
+    assert sorted(r.id for r in store.read("t").collect()) == [0, 1, 2, 10, 11]
+
+
+def test_upserts_keep_the_greatest_position(spark, monkeypatch):
+    monkeypatch.setattr(store_module, "COMPACT_AFTER", 3)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    batch = lambda *rows: spark.createDataFrame(rows, "k string, v string, at int")
+    store.write("t", batch(("old", "o", 0), ("a", "o", 0)).drop("at"))
+    first, second = batch(("a", "1", 1), ("b", "1", 2)), batch(("a", "2", 3))
+    for rows in (first, second, first, first, second, first):
+        store.upsert("t", rows, "k", "at")
+        assert ("b", "1") in {tuple(r) for r in store.read("t").collect()}
+    assert sorted(tuple(r) for r in store.read("t").collect()) == [("a", "2"), ("b", "1"), ("old", "o")]
+
+
+def test_superseded_rows_are_deleted(spark):
+    root = tempfile.mkdtemp(prefix="store-")
+    store = TableStore(spark, root)
+    store.write("t", spark.range(3))
+    store.write("t", spark.range(0))
+    store.drop_superseded("t")
+    assert store.read("t").count() == 0
+    assert sum(spark.read.parquet(f).count() for f in _files(root)) == 0
+
+
+def test_checked_append_rejects_all_rows_of_a_conflicting_key(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    for name in ("dim_products", "dim_sellers", "fact_orders", "fact_order_items"):
+        store.write(name, spark.createDataFrame([], STAR_SCHEMAS[name]))
+    ids = {"fact_orders": "order_id", "dim_products": "product_id", "dim_sellers": "seller_id"}
+    for name, column in ids.items():
+        names = [f.name for f in STAR_SCHEMAS[name].fields]
+        store.write(name, spark.createDataFrame([tuple("x" if n == column else None for n in names)], STAR_SCHEMAS[name]))
+    item = lambda number, price, order="x": (order, number, "x", "x", None, price, "1.00")
+    # Made-up items: item 1 comes with a price and without, item 3 twice the same.
+    rows = [item(1, "5.00"), item(1, None), item(2, "5.00", "unknown"), item(3, "5.00"), item(3, "5.00")]
+    batch = spark.createDataFrame(rows, "order_id string, order_item_id int, product_id string, seller_id string, "
+                                        "shipping_limit_ts string, price string, freight_value string")
+    assert [r.order_item_id for r in append_checked_rows(store, batch).collect()] == [3]
+    reasons = {(r.order_item_id, r.reject_reason) for r in store.read("rejected_append_fact_order_items").collect()}
+    assert reasons == {(1, "null"), (1, "conflicting_rows"), (2, "fk:fact_orders")}
+    assert append_checked_rows(store, batch).count() == 1
