@@ -89,7 +89,10 @@ def column_type_check(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, staging_dir: str) -> DataFrame:
-    return checks_ops.data_quality_report(staged(spark, staging_dir))
+    """Write every check's counts as one table and read it back."""
+    store = new_store(spark, "quality")
+    store.write("data_quality_report", checks_ops.data_quality_report(staged(spark, staging_dir)))
+    return store.read("data_quality_report")
 
 
 # -- semantic views -----------------------------------------------------------
@@ -108,6 +111,11 @@ def customer_orders(spark: SparkSession, staging_dir: str) -> DataFrame:
     return views.customer_orders(w.orders, w.customers)
 
 
+def _person_orders(spark: SparkSession, staging_dir: str) -> DataFrame:
+    w = warehouse(spark, staging_dir)
+    return views.person_orders(w.orders, w.customers)
+
+
 def delivery_metrics(spark: SparkSession, staging_dir: str) -> DataFrame:
     return views.delivery_metrics(warehouse(spark, staging_dir).orders)
 
@@ -185,7 +193,7 @@ def monthly_funnel(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 
 def repeat_customer_rate(spark: SparkSession, staging_dir: str) -> DataFrame:
-    return reports.repeat_customer_rate(customer_orders(spark, staging_dir))
+    return reports.repeat_customer_rate(_person_orders(spark, staging_dir))
 
 
 def top_customers(spark: SparkSession, staging_dir: str) -> DataFrame:
@@ -206,7 +214,7 @@ def review_score_by_delivery_time(spark: SparkSession, staging_dir: str) -> Data
 # -- drill-down analytics -------------------------------------------------------
 
 def cohort_retention(spark: SparkSession, staging_dir: str) -> DataFrame:
-    return insights.cohort_retention(customer_orders(spark, staging_dir))
+    return insights.cohort_retention(_person_orders(spark, staging_dir))
 
 
 def rfm_scores(spark: SparkSession, staging_dir: str) -> DataFrame:
@@ -249,7 +257,7 @@ def monthly_delivery_performance(spark: SparkSession, staging_dir: str) -> DataF
 
 def customer_lifetime_summary(spark: SparkSession, staging_dir: str) -> DataFrame:
     w = warehouse(spark, staging_dir)
-    return insights.customer_lifetime_summary(views.customer_orders(w.orders, w.customers),
+    return insights.customer_lifetime_summary(views.person_orders(w.orders, w.customers),
                                               w.orders, w.items)
 
 
@@ -326,8 +334,7 @@ def reset_warehouse_tables(spark: SparkSession, staging_dir: str) -> DataFrame:
 # -- approximate answers --------------------------------------------------------
 
 def approx_customers_by_month(spark: SparkSession, staging_dir: str) -> DataFrame:
-    person_orders = customer_orders(spark, staging_dir)
-    monthly = person_orders.select(month_key("purchase_ts").alias("month"), "customer_unique_id")
+    monthly = _person_orders(spark, staging_dir).select(month_key("purchase_ts").alias("month"), "customer_unique_id")
     return sketches.approx_distinct_by(monthly, "month", "customer_unique_id", "approx_customers")
 
 

@@ -143,19 +143,6 @@ def value_counts_cumulative(df: DataFrame, column: str) -> DataFrame:
     return running_totals(counts, [F.col(column).asc()], {"rows_upto": "rows"}, position=None)
 
 
-def order_statistics_row(df: DataFrame, column: str, ranks: dict[str, int]) -> DataFrame:
-    """One row: for each name, the exact value of ``column`` at that rank.
-
-    A rank outside 1..n gives NULL.  Lazy apart from the checkpoint of the
-    distinct values.
-    """
-    cumulative = value_counts_cumulative(df, column)
-    return cumulative.agg(*[
-        F.max(F.when((F.col("rows_upto") - F.col("rows") < k) & (F.col("rows_upto") >= k),
-                     F.col(column))).alias(name)
-        for name, k in ranks.items()])
-
-
 def median_row(df: DataFrame, column: str) -> DataFrame:
     """One row with ``low`` and ``high``: the values at ranks floor((n+1)/2), floor((n+2)/2).
 

@@ -1,7 +1,8 @@
 """Approximate answers that stay cheap at any size.
 
-* distinct counts use HyperLogLog++ (``approx_count_distinct``), whose
-  per-task sketches merge in the aggregate's final stage;
+* distinct counts use HyperLogLog sketches, whose per-task parts merge in the
+  aggregate's final stage; a sketch keeps a small set as it is, so small
+  groups are all but exact;
 * quantiles use Spark's mergeable quantile summaries
   (``percentile_approx``), so no global sort is needed and the answer is a
   value present in the data with a bounded rank error;
@@ -16,35 +17,17 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 
-# Relative standard error of the distinct-count sketches (1%).
-DISTINCT_RSD = 0.01
+# Log2 of the registers per distinct-count sketch: a standard error below 0.5%.
+DISTINCT_LOG2_REGISTERS = 16
 # Quantile accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 
 
-# Groups whose sketch estimate is below this are counted exactly: a single
-# hash collision is a large relative error on a handful of values.
-EXACT_BELOW = 10_000
-
-
-def approx_distinct_by(df: DataFrame, group: str, value: str, name: str,
-                       exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated number of distinct ``value`` per group.
-
-    One pass builds a HyperLogLog++ sketch per group.  Groups estimated
-    below ``exact_below`` are then counted exactly from their own rows only
-    (a second, filtered pass whose shuffle carries at most about
-    ``exact_below`` distinct values per small group), so small groups are
-    exact and large ones carry the sketch's ~1% error.
-    """
-    sketched = df.groupBy(group).agg(F.approx_count_distinct(value, rsd=DISTINCT_RSD).alias("_est"))
-    small = sketched.where(F.col("_est") < exact_below).select(group)
-    exact = (df.join(small, group, "left_semi").select(group, value).distinct()
-             .where(F.col(value).isNotNull())
-             .groupBy(group).agg(F.count(F.lit(1)).alias("_exact")))
-    return (sketched.join(exact, group, "left")
-            .select(group, F.coalesce(F.col("_exact"), F.col("_est")).alias(name)))
+def approx_distinct_by(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Estimated number of distinct ``value`` per group, in one pass."""
+    sketch = F.hll_sketch_agg(value, DISTINCT_LOG2_REGISTERS)
+    return df.groupBy(group).agg(F.hll_sketch_estimate(sketch).alias(name))
 
 
 def approx_quantiles(df: DataFrame, value: str, quantiles: tuple[float, ...] = QUANTILES,

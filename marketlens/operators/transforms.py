@@ -7,7 +7,7 @@ no shuffle, except:
 * ``build_fact_reviews`` reduces to one row per review id (one aggregate,
   combined map-side, so a review id repeated many times stays cheap), and
 * ``build_dim_products`` looks up the category translation, a small table
-  with one row per category that is broadcast after its size is checked.
+  with one row per category; adaptive execution picks the join.
 
 Missing text (blank or NULL) becomes NULL and unconvertible text becomes
 NULL; the integrity checks report both.
@@ -21,11 +21,6 @@ from pyspark.sql import functions as F
 from ..functions.cleaning import (blank_to_null, text_to_date, text_to_decimal,
                                   text_to_int, text_to_timestamp,
                                   text_to_timestamp19)
-from .joins import broadcast_if_small
-
-# The category translation has one row per category name; it is broadcast
-# only while it stays below this many rows.
-TRANSLATION_BROADCAST_ROWS = 100_000
 
 
 def build_dim_customers(stg_customers: DataFrame) -> DataFrame:
@@ -77,7 +72,6 @@ def build_dim_products(stg_products: DataFrame,
         blank_to_null(t.product_category_name).alias("category_pt"),
         blank_to_null(t.product_category_name_english).alias("category_en"),
     ).where(F.col("category_pt").isNotNull())
-    translation = broadcast_if_small(translation, TRANSLATION_BROADCAST_ROWS)
     joined = products.join(translation, "category_pt", "left")
     return joined.select("product_id", "category_pt", "category_en", "weight_g",
                          "length_cm", "height_cm", "width_cm")

@@ -213,7 +213,7 @@ def review_score_by_delivery_time(orders: DataFrame, reviews: DataFrame) -> Data
 
 def all_reports(w: Warehouse) -> dict[str, DataFrame]:
     """Every report with its default parameters, by report name."""
-    from .views import customer_orders
+    from .views import person_orders
     revenue = order_revenue(w.orders, w.items)
     return {
         "table_row_counts": table_row_counts(w),
@@ -226,7 +226,7 @@ def all_reports(w: Warehouse) -> dict[str, DataFrame]:
         "revenue_growth_mom": revenue_growth_mom(revenue),
         "fulfillment_funnel": fulfillment_funnel(w.orders, w.reviews),
         "monthly_funnel": monthly_funnel(w.orders, w.reviews),
-        "repeat_customer_rate": repeat_customer_rate(customer_orders(w.orders, w.customers)),
+        "repeat_customer_rate": repeat_customer_rate(person_orders(w.orders, w.customers)),
         "top_customers": top_customers(revenue, w.customers),
         "review_score_by_lateness": review_score_by_lateness(w.orders, w.reviews),
         "review_score_by_delivery_time": review_score_by_delivery_time(w.orders, w.reviews),

@@ -76,14 +76,18 @@ def order_payments(payments: DataFrame) -> DataFrame:
     )
 
 
-def customer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each person's purchased orders numbered from 1 by time, then order id."""
+def person_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each purchased order with the person who placed it."""
     persons = customers.select("customer_id", "customer_unique_id")
     purchased = (orders.where(F.col("purchase_ts").isNotNull())
                  .select("order_id", "customer_id", "purchase_ts"))
-    joined = purchased.join(persons, "customer_id", "inner").select(
+    return purchased.join(persons, "customer_id", "inner").select(
         "customer_unique_id", "order_id", "purchase_ts")
-    return sequence_within(joined, ["customer_unique_id"],
+
+
+def customer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each person's purchased orders numbered from 1 by time, then order id."""
+    return sequence_within(person_orders(orders, customers), ["customer_unique_id"],
                            [F.col("purchase_ts").asc(), F.col("order_id").asc()],
                            name="order_number")
 

@@ -53,7 +53,19 @@ def test_no_python_and_no_cartesian_product(w):
 def test_windows_over_orders_are_partitioned(w):
     for name, df in _frames(w).items():
         for spec in re.findall(r"windowspecdefinition\(([^)]*)\)", _plan(df)):
-            assert not spec.startswith("specifiedwindowframe"), f"{name}: unpartitioned window"
+            # Partition columns come before sort orders, which say ASC or DESC.
+            first = spec.split(",")[0]
+            assert not re.search("specifiedwindowframe| ASC| DESC", first), f"{name}: unpartitioned window"
+
+
+def test_reports_that_need_no_order_numbers_start_no_job(spark, w):
+    tracker = spark.sparkContext.statusTracker()
+    persons = views.person_orders(w.orders, w.customers)
+    before = set(tracker.getJobIdsForGroup())
+    reports.repeat_customer_rate(persons)
+    insights.cohort_retention(persons)
+    insights.customer_lifetime_summary(persons, w.orders, w.items)
+    assert set(tracker.getJobIdsForGroup()) == before
 
 
 def test_key_enforcement_shuffles_once(spark, data_dir):

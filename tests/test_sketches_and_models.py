@@ -18,7 +18,7 @@ from marketlens.plans import late_delivery
 def test_distinct_counts_within_five_percent(spark):
     rows = [(g, f"v{i % (g * 700 + 3)}") for g in range(1, 25) for i in range(g * 900)]
     df = spark.createDataFrame(rows, "g int, v string")
-    got = {r["g"]: r["n"] for r in approx_distinct_by(df, "g", "v", "n", exact_below=5000).collect()}
+    got = {r["g"]: r["n"] for r in approx_distinct_by(df, "g", "v", "n").collect()}
     exact = {r["g"]: r["n"] for r in df.groupBy("g").agg(F.count_distinct("v").alias("n")).collect()}
     for g, n in exact.items():
         assert abs(got[g] - n) <= 0.05 * n
@@ -63,6 +63,12 @@ def test_kmeans_fixed_point(spark):
         assert dist[r["segment"]] <= min(dist.values()) * (1 + 1e-6) + 1e-12
 
 
+def test_kmeans_of_equal_points_is_one_segment(spark):
+    same = spark.createDataFrame([("a", 0.0), ("b", 0.0)], "id string, x double")
+    for points in (same, same.limit(0)):
+        assert {r["segment"] for r in kmeans_fixed_point(points, ["x"]).collect()} <= {0}
+
+
 def test_rfm_segments_cover_every_person(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     segments = jobs.rfm_kmeans_segments(spark, folder)
