@@ -22,7 +22,7 @@ from .operators.transforms import (build_dim_customers, build_dim_products,
                                    build_dim_sellers, build_fact_order_items,
                                    build_fact_orders, build_fact_payments,
                                    build_fact_reviews, build_typed_tables)
-from .plans import insights, late_delivery, publish, reports, views
+from .plans import insights, late_delivery, planning, publish, reports, views
 from .plans import warehouse as warehouse_plan
 from .plans.warehouse import Warehouse
 from .session import scratch_folder
@@ -388,3 +388,33 @@ def review_comment_rate(spark: SparkSession, staging_dir: str) -> DataFrame:
     staging = staged(spark, staging_dir)
     w = Warehouse.from_staging(staging)
     return insights.review_comment_rate(w.reviews, staging["stg_reviews"])
+
+
+# -- planning ---------------------------------------------------------------------
+
+def delivery_estimate_accuracy(spark: SparkSession, staging_dir: str) -> DataFrame:
+    w = warehouse(spark, staging_dir)
+    return planning.delivery_estimate_accuracy(w.orders, w.items, w.sellers)
+
+
+def seller_cohort_activity(spark: SparkSession, staging_dir: str) -> DataFrame:
+    w = warehouse(spark, staging_dir)
+    return planning.seller_cohort_activity(w.orders, w.items)
+
+
+def sales_cube(spark: SparkSession, staging_dir: str) -> DataFrame:
+    w = warehouse(spark, staging_dir)
+    return planning.sales_cube(w.orders, w.items, w.products, w.customers)
+
+
+def late_delivery_causes(spark: SparkSession, staging_dir: str) -> DataFrame:
+    w = warehouse(spark, staging_dir)
+    return planning.late_delivery_causes(w.orders, w.items, w.sellers)
+
+
+def products_bought_together(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return planning.products_bought_together(warehouse(spark, staging_dir).items)
+
+
+def review_words_by_score(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return planning.review_words_by_score(staged(spark, staging_dir)["stg_reviews"])
