@@ -1,11 +1,12 @@
 """Command line: build the warehouse and write reports.
 
     python -m marketlens build STAGING_DIR WAREHOUSE_DIR
+    python -m marketlens load CSV_DIR WAREHOUSE_DIR
     python -m marketlens reports WAREHOUSE_DIR OUTPUT_DIR [NAME ...]
     python -m marketlens dashboard WAREHOUSE_DIR OUTPUT_DIR
 
-``STAGING_DIR`` holds one ``<table>.parquet`` per export; the other folders
-are table stores (each output replaced atomically).  Spark settings come
+``STAGING_DIR`` holds one ``<table>.parquet`` per export and ``CSV_DIR`` one
+folder of text files per export, named like its table; the other folders are table stores (each output replaced atomically).  Spark settings come
 from the usual ``spark-submit`` configuration; ``spark.checkpoint.dir`` must
 name a shared folder on a cluster.
 """
@@ -22,6 +23,9 @@ def main(argv: list[str] | None = None) -> int:
     build = commands.add_parser("build", help="type, check and write the star schema")
     build.add_argument("staging_dir")
     build.add_argument("warehouse_dir")
+    load = commands.add_parser("load", help="build the warehouse from CSV exports")
+    load.add_argument("csv_dir")
+    load.add_argument("warehouse_dir")
     rep = commands.add_parser("reports", help="write reports over a built warehouse")
     rep.add_argument("warehouse_dir")
     rep.add_argument("output_dir")
@@ -32,7 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     from .plans import publish, reports
-    from .plans.warehouse import Warehouse, build_warehouse
+    from .plans.warehouse import Warehouse, build_from_csv, build_warehouse
     from .session import build_session
     from .sources.staging import read_staging
     from .sources.store import TableStore
@@ -41,6 +45,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "build":
         store = TableStore(spark, args.warehouse_dir)
         build_warehouse(spark, read_staging(spark, args.staging_dir), store).show(truncate=False)
+    elif args.command == "load":
+        build_from_csv(spark, args.csv_dir, TableStore(spark, args.warehouse_dir)).show(truncate=False)
     elif args.command == "reports":
         w = Warehouse.from_store(TableStore(spark, args.warehouse_dir))
         out = TableStore(spark, args.output_dir)

@@ -19,6 +19,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ..operators.enforce import REJECT, annotate_keys, enforce_all
 from ..operators.transforms import build_typed_tables
 from ..schemas import ENFORCEMENT_ORDER, RULES, STAR_SCHEMAS
+from ..session import scratch_folder
+from ..sources.staging import convert_to_parquet, load_csv_exports, read_staging, staging_path
 from ..sources.store import TableStore, new_run_id
 
 BUILD_REPORT = "build_report"
@@ -108,3 +110,15 @@ def build_warehouse(spark: SparkSession, staging: dict[str, DataFrame], store: T
     from .views import register_views
     register_views(Warehouse.from_store(store))
     return store.read(BUILD_REPORT)
+
+
+def build_from_csv(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    """Build the warehouse from a folder with one sub-folder of CSV files per export.
+
+    The text files are read once, into Parquet under the shared scratch folder,
+    since the build reads some exports several times.
+    """
+    converted = scratch_folder(spark, "converted-exports")
+    for table, df in load_csv_exports(spark, folder).items():
+        convert_to_parquet(df, staging_path(converted, table))
+    return build_warehouse(spark, read_staging(spark, converted), store)

@@ -103,6 +103,13 @@ def load_review_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
             .csv(paths))
 
 
+def load_csv_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """All staging tables of a folder holding one sub-folder of CSV files per table."""
+    folder = folder.rstrip("/")
+    return {t: load_review_csv(spark, f"{folder}/{t}") if t == "stg_reviews"
+            else load_staging_csv(spark, f"{folder}/{t}", t) for t in STAGING_TABLES}
+
+
 def convert_to_parquet(df: DataFrame, path: str) -> None:
     """Write a staging DataFrame once as Parquet so later reads can split."""
     df.write.mode("errorifexists").parquet(path)
