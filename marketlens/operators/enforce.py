@@ -13,10 +13,11 @@ For each table, in order:
 The result is one DataFrame per table with every distinct row and a
 ``reject_rule`` column that is NULL for kept rows.
 
-Plan shape: the rows are hash-partitioned once on the full primary key;
-the de-duplication and the per-key row count then reuse that partitioning,
-so steps 1 to 3 cost a single shuffle.  Rows with a NULL key part never
-enter that exchange, so a flood of NULL keys cannot gather in one task.
+Plan shape: ``enforce_keys`` finds the least and greatest row of each key in one
+aggregate, so steps 1 to 3 cost a single shuffle; ``annotate_keys`` needs every
+distinct row and shuffles twice.  Both combine repeated rows before they
+shuffle.  Rows with a NULL key part never enter the key exchange, so neither
+repeats nor a flood of NULL keys can gather in one task.
 Each reference check is one join against the parent's kept keys (unique
 by construction); adaptive execution broadcasts small parents and splits
 hot keys of the child side.  ``enforce_keys`` builds only the kept rows
@@ -43,18 +44,23 @@ def _any_null(columns: tuple[str, ...]):
 
 def enforce_keys(df: DataFrame, rules: TableRules,
                  parents: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Only the kept rows of ``df``: filters, one key window and semi joins.
+    """Only the kept rows of ``df``: filters, one aggregate per key and semi joins.
 
     Rows missing a required value are filtered before the key exchange, so
-    NULL keys never gather in one task.
+    NULL keys never gather in one task.  A key's rows are all equal when the
+    least and the greatest are, and those two are found map-side, so a row
+    that repeats very often costs each task one row to pass on.
     """
     key = list(rules.key)
     columns = df.columns
     complete = df.where(~_any_null(rules.required))
-    deduped = complete.repartition(*key).distinct()
-    holders = F.count(F.lit(1)).over(Window.partitionBy(*key))
-    kept = (deduped.select(*columns, holders.alias("_holders"))
-            .where(F.col("_holders") == 1).select(*columns))
+    rest = [c for c in columns if c not in key]
+    if rest:
+        row = F.struct(*rest)
+        kept = (complete.groupBy(*key).agg(F.min(row).alias("_least"), F.max(row).alias("_greatest"))
+                .where(F.col("_least").eqNullSafe(F.col("_greatest"))).select(*key, "_least.*").select(*columns))
+    else:
+        kept = complete.distinct()
     for fk in rules.foreign_keys:
         if parents is None or fk.parent not in parents:
             raise ValueError(f"parent table {fk.parent} is needed to check {fk.table}.{fk.column}")
@@ -72,16 +78,16 @@ def annotate_keys(df: DataFrame, rules: TableRules,
 
     One chain, each step computed once: rows with a NULL key part are set
     aside first (they are rejected anyway, and hashing them on the key would
-    gather them all in one task); the rest are hash-partitioned on the key,
-    de-duplicated and counted per key in that partitioning; each reference
-    is one left join that only marks rows not yet rejected.
+    gather them all in one task); the rest are de-duplicated, which starts
+    map-side, and counted per key; each reference is one left join that only
+    marks rows not yet rejected.
     """
     key = list(rules.key)
     columns = df.columns
     key_complete = reduce(and_, [F.col(k).isNotNull() for k in key])
     no_key = (df.where(~key_complete).distinct()
               .withColumn(REJECT, F.lit("null")))
-    deduped = df.where(key_complete).repartition(*key).distinct()
+    deduped = df.where(key_complete).distinct()
     missing_required = _any_null(rules.required)
     holders = F.count(F.when(~missing_required, F.lit(1))).over(Window.partitionBy(*key))
     rule = (F.when(missing_required, F.lit("null"))

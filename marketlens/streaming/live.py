@@ -57,11 +57,8 @@ def start_review_dedup(spark: SparkSession, source: str, store: TableStore, chec
         F.max("review_answer_ts").alias("review_answer_ts"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if store.exists(REVIEWS_LIVE):
-            kept = store.read(REVIEWS_LIVE).join(batch.select("review_id"), "review_id",
-                                                 "left_anti")
-            batch = kept.unionByName(batch)
-        store.write(REVIEWS_LIVE, batch)
+        # A batch holds the reviews that changed, each reduced over all its rows so far.
+        store.upsert(REVIEWS_LIVE, batch.withColumn("_batch", F.lit(batch_id)), "review_id", "_batch")
 
     writer = (reduced.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))

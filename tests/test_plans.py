@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from marketlens.operators.enforce import enforce_keys
+from marketlens.operators.enforce import annotate_keys, enforce_keys
 from marketlens.operators.transforms import build_typed_tables
 from marketlens.plans import insights, reports, views
 from marketlens.plans.warehouse import Warehouse
@@ -79,3 +79,17 @@ def test_review_scan_reads_only_needed_columns(w):
     review_scans = [s for s in re.findall(r"ReadSchema: struct<([^>]*)>", plan) if "review_id" in s]
     assert review_scans
     assert all("review_comment_message" not in s for s in review_scans)
+
+
+def test_repeated_rows_are_combined_before_the_key_shuffle(spark):
+    # A made-up seller whose row repeats a million times, next to one with two different rows.
+    rows = spark.range(1_000_000).selectExpr("'hot' AS seller_id", "1 AS zip_prefix", "'x' AS city", "'SP' AS state")
+    other = spark.createDataFrame([("two", 1, "x", "SP"), ("two", 2, "x", "SP"), ("one", None, None, None)], rows.schema.simpleString()[7:-1].replace(":", " "))
+    sellers = rows.unionByName(other)
+    kept = enforce_keys(sellers, RULES["dim_sellers"])
+    assert {r.seller_id for r in kept.collect()} == {"hot", "one"}
+    plan = _plan(kept)
+    assert plan.index("partial_min") > plan.index("Exchange hashpartitioning")  # below it: it runs first
+    labelled = annotate_keys(sellers, RULES["dim_sellers"]).collect()
+    assert sorted((r.seller_id, r.reject_rule) for r in labelled) == [
+        ("hot", None), ("one", None), ("two", "duplicate_key"), ("two", "duplicate_key")]
