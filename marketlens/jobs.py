@@ -371,10 +371,11 @@ def late_delivery_model(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 def late_delivery_scoring(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Train and save the model as above, then load it and score every open order."""
-    w = warehouse(spark, staging_dir)
     model_path = scratch_folder(spark, "late-model") + "/model"
-    late_delivery.train(late_delivery.purchase_features(w)).write().save(model_path)
-    return late_delivery.late_delivery_scoring(w, model_path)
+    # Fitting and scoring read the features several times; compute them once.
+    features = late_delivery.purchase_features(warehouse(spark, staging_dir)).checkpoint()
+    late_delivery.train(features).write().save(model_path)
+    return late_delivery.late_delivery_scoring(features, model_path)
 
 
 # -- further drill-downs ----------------------------------------------------------

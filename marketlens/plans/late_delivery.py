@@ -116,9 +116,8 @@ def late_delivery_model(w: Warehouse, model_path: str, cutoff: str = CUTOFF) ->
     return score(PipelineModel.load(model_path), holdout)
 
 
-def late_delivery_scoring(w: Warehouse, model_path: str) -> DataFrame:
-    """Score every open order (not delivered, with an estimate, not closed)."""
-    features = purchase_features(w)
+def late_delivery_scoring(features: DataFrame, model_path: str) -> DataFrame:
+    """Score every open order (not delivered, with an estimate, not closed) of ``purchase_features``."""
     open_orders = features.where(F.col("delivered_ts").isNull()
                                  & F.col("estimated_delivery_date").isNotNull()
                                  & ~F.col("order_status").isin(*CLOSED_STATUSES))

@@ -84,3 +84,13 @@ def test_late_delivery_model_holdout_auc(spark, data_dir, folder):
     probabilities = [r["late_probability"] for r in scores.collect()]
     assert all(0.0 <= p <= 1.0 for p in probabilities)
     assert late_delivery.holdout_auc(jobs.warehouse(spark, staging_dir), scores) >= 0.75
+
+
+def test_every_open_order_is_scored_once(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    scores = jobs.late_delivery_scoring(spark, folder).collect()
+    is_open = ("delivered_ts IS NULL AND estimated_delivery_date IS NOT NULL "
+               "AND order_status NOT IN ('canceled', 'unavailable')")
+    expected = [r["order_id"] for r in jobs.warehouse(spark, folder).orders.where(is_open).collect()]
+    assert expected and sorted(r["order_id"] for r in scores) == sorted(expected)
+    assert all(0.0 <= r["late_probability"] <= 1.0 for r in scores)
