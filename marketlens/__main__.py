@@ -4,6 +4,7 @@
     python -m marketlens load CSV_DIR WAREHOUSE_DIR
     python -m marketlens reports WAREHOUSE_DIR OUTPUT_DIR [NAME ...]
     python -m marketlens dashboard WAREHOUSE_DIR OUTPUT_DIR
+    python -m marketlens query WAREHOUSE_DIR "SELECT * FROM v_kpi"
 
 ``STAGING_DIR`` holds one ``<table>.parquet`` per export and ``CSV_DIR`` one
 folder of text files per export, named like its table; the other folders are table stores (each output replaced atomically).  Spark settings come
@@ -33,9 +34,12 @@ def main(argv: list[str] | None = None) -> int:
     dash = commands.add_parser("dashboard", help="write the five dashboard datasets")
     dash.add_argument("warehouse_dir")
     dash.add_argument("output_dir")
+    query = commands.add_parser("query", help="run SQL over the views of a built warehouse")
+    query.add_argument("warehouse_dir")
+    query.add_argument("statement")
     args = parser.parse_args(argv)
 
-    from .plans import publish, reports
+    from .plans import publish, reports, views
     from .plans.warehouse import Warehouse, build_from_csv, build_warehouse
     from .session import build_session
     from .sources.staging import read_staging
@@ -47,6 +51,9 @@ def main(argv: list[str] | None = None) -> int:
         build_warehouse(spark, read_staging(spark, args.staging_dir), store).show(truncate=False)
     elif args.command == "load":
         build_from_csv(spark, args.csv_dir, TableStore(spark, args.warehouse_dir)).show(truncate=False)
+    elif args.command == "query":
+        views.register_views(Warehouse.from_store(TableStore(spark, args.warehouse_dir)))
+        spark.sql(args.statement).show(truncate=False)
     elif args.command == "reports":
         w = Warehouse.from_store(TableStore(spark, args.warehouse_dir))
         out = TableStore(spark, args.output_dir)

@@ -307,6 +307,13 @@ def register_semantic_views(spark: SparkSession, staging_dir: str) -> DataFrame:
     return publish.register_semantic_views(Warehouse.from_store(store))
 
 
+def query_stored_views(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Build the warehouse, then count the rows of its views in a new session."""
+    store = new_store(spark, "warehouse")
+    warehouse_plan.build_warehouse(spark, staged(spark, staging_dir), store)
+    return publish.open_stored_views(spark.newSession(), store.root)
+
+
 def export_dashboard_data(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Build the warehouse and write the five dashboard datasets."""
     store = new_store(spark, "warehouse")

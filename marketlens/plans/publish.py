@@ -35,6 +35,15 @@ def register_semantic_views(w: Warehouse) -> DataFrame:
     return _counts(spark, "view_name", {n: spark.table(n) for n in names})
 
 
+def open_stored_views(spark: SparkSession, location: str) -> DataFrame:
+    """Make the eight views over a stored warehouse known to a session that built nothing.
+
+    The views hold no rows; they read the tables that are current now.  Returns
+    ``view_name, row_count`` of each.
+    """
+    return register_semantic_views(Warehouse.from_store(TableStore(spark, location)))
+
+
 def dashboard_datasets(w: Warehouse) -> dict[str, DataFrame]:
     """The five dashboard panels as DataFrames."""
     monthly = monthly_perf(w.orders, w.items)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import tempfile
 
+from marketlens.plans import publish
 from marketlens.plans.warehouse import Warehouse, build_warehouse
 from marketlens.schemas import STAGING_SCHEMAS
 from marketlens.sources.store import TableStore
 
-from .fixture_rows import STAGING_ROWS
+from .fixture_rows import STAGING_ROWS, staging_frames
 
 
 def _faulty(spark):
@@ -75,3 +76,13 @@ def test_checked_append_to_payments(spark):
                      for r in store.read("rejected_append_fact_payments").collect())
     assert reasons == [("o1", "key_exists"), ("o4", "conflicting_rows"),
                        ("o4", "conflicting_rows"), ("o404", "fk:fact_orders")]
+
+
+def test_a_later_session_sees_the_views_over_the_current_tables(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    staging = staging_frames(spark)
+    build_warehouse(spark, staging, store)
+    later = spark.newSession()
+    counts = {r["view_name"]: r["row_count"] for r in publish.open_stored_views(later, store.root).collect()}
+    assert len(counts) == 8 and counts["v_kpi"] == 1
+    assert later.sql("SELECT count(*) FROM v_delivery_metrics").first()[0] == counts["v_delivery_metrics"] > 0
