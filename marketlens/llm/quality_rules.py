@@ -138,8 +138,10 @@ def keep_good(docs: DataFrame) -> DataFrame:
     A NULL text counts as empty and goes, as it has too few words; NULLs in
     other columns, repeated rows and further columns pass through unchanged.
     """
-    measures = measure(whole_text())
-    return docs.where(first_failure(measures, rule_order(docs)).isNull())
+    order, text = rule_order(docs), whole_text()
+    # All rules share one list of words; as a column of its own it would be copied into each rule.
+    failure = _bound(words(text), lambda found: first_failure(measure(text, found), order))
+    return docs.where(failure.isNull())
 
 
 def judge(docs: DataFrame) -> DataFrame:
