@@ -32,7 +32,7 @@ RULES: dict[str, Callable[[Measures], Column]] = {
     "repeated_words": lambda m: 100 * m["n_repeat_words"] > 30 * m["n_words"],
     "symbols": lambda m: 10 * m["n_symbols"] > m["n_words"],
     "capitals": lambda m: 10 * m["n_capitals"] > 4 * m["word_chars"],
-    "repeated_lines": lambda m: 10 * m["n_dup_lines"] > 3 * m["n_lines"],
+    "repeated_lines": lambda m: 2 * m["n_dup_lines"] > m["n_lines"],  # a repeated heading is no fault
     "word_length": lambda m: (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 20 * m["n_words"]),
 }
 
