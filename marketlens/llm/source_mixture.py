@@ -124,5 +124,5 @@ def mix_documents(docs: DataFrame, seed: int = 1, **mix) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.struct("*").alias("doc"), "source",
                        sampling_key(quality_weight(), seed).alias("key"))
-    copied = _with_copies(rows, sampling_plan(_sized(docs, seed), **mix))
+    copied = _with_copies(rows, sampling_plan(_sized(docs, seed).checkpoint(), **mix))
     return copied.select("doc", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("doc.*")
