@@ -31,7 +31,7 @@ from .text import whole_text
 SPACE = "▁"
 END_PIECE = "</s>"
 #: Most words that go to every task with their scores.
-FREQUENT_WORDS = 300_000
+FREQUENT_WORDS = 200_000
 #: Distinct words a task counts before it passes the counts on.
 COUNTED_WORDS = 300_000
 

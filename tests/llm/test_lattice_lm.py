@@ -49,7 +49,7 @@ def documents() -> list[tuple]:
                    (901, "twice", "x", 0), (902, " ".join("".join(rng.sample("aeinrst", 6)) for _ in range(80)), None, 0)]
 
 
-@pytest.mark.parametrize("frequent", [0, 50, 300_000])
+@pytest.mark.parametrize("frequent", [0, 50, 200_000])
 def test_word_model_equals_plain_counts(spark, model, monkeypatch, frequent):
     monkeypatch.setattr(lattice_lm, "FREQUENT_WORDS", frequent)
     monkeypatch.setattr(lattice_lm, "COUNTED_WORDS", 100)
