@@ -79,7 +79,8 @@ class Vocabulary:
         numbers = self.numbers(plain_words(text))
         codes = self.codes(numbers)
         at = np.flatnonzero(codes >= 0)
-        at = at[np.isin(codes[at], self.known)]
+        place = np.searchsorted(self.known, codes[at])  # the known codes are sorted
+        at = at[self.known[np.minimum(place, len(self.known) - 1)] == codes[at]]
         around = np.concatenate([[0], numbers, [0]]).astype(np.int64)
         for near in np.split(at, np.flatnonzero(np.diff(at) > self.reach) + 1) if len(at) else ():
             start = max(0, near[0] - self.reach)
