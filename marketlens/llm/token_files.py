@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -33,39 +34,49 @@ END = "\nS8BEND\n"
 NO_ID = -(1 << 63)
 #: A segment ends with the document that brings it to this many ids.
 SEGMENT_IDS = 1 << 20
-#: Chunks of text whose ids are remembered before the memory is cleared.
-REMEMBERED = 400_000
+#: Chunks of text whose ids are remembered; as many again may be kept from before.
+REMEMBERED = 450_000
 
 _SPACE_BEFORE_SPACE = re.compile(r" (?!\S)")
 _SPLIT = re.compile(r" (?=\S)")
+#: What the tokenizer cuts inside a chunk: marks after a word, and a single line break.
+_WORD_AND_MARKS = re.compile(r"(\w+)([^\w\s]+)")
+_TWO_LINES = re.compile(r"(.*\S)\n(\S.*)", re.DOTALL)
 #: The byte-level alphabet: printable bytes stand for themselves, the others for what follows 255.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _ALPHABET = {b: b if b in _PRINTABLE else 256 + sum(c not in _PRINTABLE for c in range(b)) for b in range(256)}
 
 
 class _Chunks(dict):
-    """The ids, as bytes, of ``lead`` and a chunk of text, worked out when first asked for."""
+    """The ids, as bytes, of ``lead`` and a chunk of text, worked out when first asked for.
 
-    def __init__(self, tokenizer: Tokenizer, lead: str):
+    When too many are known, those not asked for since the last time are forgotten.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, lead: str, bare: "_Chunks | None" = None):
         super().__init__()
-        self.tokenizer, self.lead, self.after_break = tokenizer, lead, None
+        self.tokenizer, self.lead, self.bare, self.older = tokenizer, lead, self if bare is None else bare, {}
 
     def __missing__(self, chunk: str) -> bytes:
+        ids = self.older.get(chunk) or self._encode(chunk)
         if len(self) >= REMEMBERED:
+            self.older = self.copy()
             self.clear()
-        ids = self[chunk] = self._encode(chunk)
+        self[chunk] = ids
         return ids
 
     def _encode(self, chunk: str) -> bytes:
         if chunk.isalpha():  # one word, so no need to look for more
             spelled = (self.lead + chunk).encode().decode("latin-1").translate(_ALPHABET)
-            return np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], "<u4").tobytes()
-        if chunk[-1:] in (".", ",") and chunk[:-1].isalpha():
-            return self[chunk[:-1]] + self._whole(chunk[-1])
-        return self._whole(self.lead + chunk)
+            return array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
+        if (parts := _WORD_AND_MARKS.fullmatch(chunk)) and parts[1].isalpha():
+            return self[parts[1]] + self.bare[parts[2]]
+        if parts := _TWO_LINES.fullmatch(chunk):
+            return self[parts[1]] + self.bare["\n"] + self.bare[parts[2]]
+        return self.whole(self.lead + chunk)
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 class ByteLevelEncoder:
@@ -78,15 +89,15 @@ class ByteLevelEncoder:
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = False
-        self.spaced = _Chunks(self.tokenizer, " ")
         self.first = _Chunks(self.tokenizer, "")
+        self.spaced = _Chunks(self.tokenizer, " ", self.first)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, four bytes each."""
         if not text:
             return b""
         if "<|" in text:  # may hold a special token, which could span a cut
-            return self.first._whole(text)
+            return self.first.whole(text)
         first, *rest = _SPLIT.split(text) if _SPACE_BEFORE_SPACE.search(text) else text.split(" ")
         return self.first[first] + b"".join(map(self.spaced.__getitem__, rest)) if first else b"".join(
             map(self.spaced.__getitem__, rest))
