@@ -1,14 +1,12 @@
 """Benchmark items that leaked into training documents, also when edited.
 
-One pass over the texts finds the benchmark's word n-grams and cuts out the
-passages around them; the words of a passage are kept as numbers in the
-benchmark's vocabulary.  Then, on these passages alone:
+One pass over the texts finds every word n-gram that a benchmark item has too.
+The words around an item's n-grams are then aligned with the item, and the
+Smith-Waterman alignment gives the score.
 
-* the rarer half of each item's n-grams become its seeds.  An n-gram is as common
-  as the number of word pairs it occurs between: a phrase of the language has
-  many, while a leaked item repeats the same ones however often it leaked,
-* the seeds join passages to items,
-* a Smith-Waterman alignment of passage and item gives the score.
+Every n-gram counts, however common: an edited copy may have kept only phrases that
+occur elsewhere as well.  Passages that lack too many words of an item to reach
+the score are not aligned, which spares most of the work and loses nothing.
 
 The benchmark is handled in blocks of bounded size, since its vocabulary and
 n-grams go to every task.
@@ -23,23 +21,18 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.joins import broadcast_if_small
 from ..session import ensure_checkpoint_dir
 from .text import listed_rows, text_hash, whole_text
 
-#: Words in a seed.
+#: Words in a row that a copy must have kept to be aligned.
 SEED = 3
 #: An item has leaked when so much of it, or so many words, align.
 SHARE, ENOUGH_WORDS = 0.5, 30
-#: Words around a seed that belong to its passage, at most.
-REACH = 100
 #: Items handled in one pass over the documents.
 ITEMS_PER_PASS = 20_000
-#: Most seeds, of 12 bytes each, that are broadcast.
-BROADCAST_ROWS = 5_000_000
 
 _SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -49,16 +42,24 @@ def plain_words(text: str) -> list[bytes]:
     return text.lower().encode().translate(_SPACES).split()
 
 
-class Vocabulary:
-    """Numbers for the words of a benchmark, from 1, and the codes of its n-grams."""
+def words_needed(item_words: int) -> float:
+    """The aligned words from which on an item of ``item_words`` words has leaked."""
+    return min(SHARE * item_words, ENOUGH_WORDS)
 
-    def __init__(self, items: list[str]):
-        texts = [plain_words(t) for t in items]
+
+class Benchmark:
+    """Items (item_id, text) as numbers for their words, from 1, with an index of their n-grams."""
+
+    def __init__(self, items: list[tuple]):
+        texts = [plain_words(text) for _, text in items]
+        self.ids = [item_id for item_id, _ in items]
         self.number = {w: i for i, w in enumerate(dict.fromkeys(w for t in texts for w in t), 1)}
-        self.reach = min(REACH, max(map(len, texts), default=0))
         self.words = [self.numbers(t) for t in texts]
-        self.seeds = [np.unique(self.codes(w)) for w in self.words]
-        self.known = np.unique(np.concatenate([np.empty(0, np.int64), *self.seeds]))
+        own = [np.unique(self.codes(w)) for w in self.words]
+        codes = np.concatenate([np.empty(0, np.int64), *own])
+        order = np.argsort(codes, kind="stable")
+        self.seeds = codes[order]
+        self.places = np.repeat(np.arange(len(own)), [len(o) for o in own])[order]
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
         """The number of each word; 0 for words that no item has."""
@@ -74,18 +75,38 @@ class Vocabulary:
             known &= part > 0
         return np.where(known, code, -1)
 
-    def passages(self, text: str) -> Iterator[dict]:
-        """The stretches of ``text`` around n-grams of the benchmark."""
-        numbers = self.numbers(plain_words(text))
+    def passages(self, numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Every item that shares n-grams with a text, with the words around them."""
         codes = self.codes(numbers)
         at = np.flatnonzero(codes >= 0)
-        place = np.searchsorted(self.known, codes[at])  # the known codes are sorted
-        at = at[self.known[np.minimum(place, len(self.known) - 1)] == codes[at]]
-        around = np.concatenate([[0], numbers, [0]]).astype(np.int64)
-        for near in np.split(at, np.flatnonzero(np.diff(at) > self.reach) + 1) if len(at) else ():
-            start = max(0, near[0] - self.reach)
-            yield {"start": int(start), "words": numbers[start:near[-1] + SEED + self.reach],
-                   "seeds": codes[near], "between": around[near] * (len(self.number) + 1) + around[near + SEED + 1]}
+        first = np.searchsorted(self.seeds, codes[at])
+        count = np.searchsorted(self.seeds, codes[at], "right") - first
+        # One entry for each n-gram of the text and item that has it.
+        nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        places, at = self.places[np.repeat(first, count) + nth], np.repeat(at, count)
+        order = np.argsort(places, kind="stable")
+        places, at = places[order], at[order]
+        for own in np.split(np.arange(len(at)), np.flatnonzero(np.diff(places)) + 1) if len(at) else ():
+            place, near = int(places[own[0]]), at[own]
+            # An alignment with enough words spans no more of the text, as each word left out costs a half.
+            size = len(self.words[place])
+            reach = int(3 * size - 2 * words_needed(size))
+            for part in np.split(near, np.flatnonzero(np.diff(near) > 2 * reach) + 1):
+                yield place, numbers[max(0, part[0] - reach):part[-1] + SEED + reach]
+
+    def leaks(self, text: str) -> list[dict]:
+        """The items that leaked into ``text``, each once, with their best alignment."""
+        best: dict = {}
+        for place, passage in self.passages(self.numbers(plain_words(text))):
+            item = self.words[place]
+            needed = words_needed(len(item))
+            if np.isin(item, passage).sum() < needed:  # no alignment has more words than these
+                continue
+            aligned = aligned_words(passage, item)
+            if aligned >= needed:
+                words, score = best.get(self.ids[place], (0.0, 0.0))
+                best[self.ids[place]] = max(words, aligned), max(score, aligned / len(item))
+        return [{"item_id": i, "aligned_words": words, "score": score} for i, (words, score) in best.items()]
 
 
 def aligned_words(passage: np.ndarray, item: np.ndarray) -> float:
@@ -104,37 +125,13 @@ def aligned_words(passage: np.ndarray, item: np.ndarray) -> float:
 
 
 def _leaks(docs: DataFrame, items: list[tuple]) -> DataFrame:
-    spark = docs.sparkSession
-    vocabulary = Vocabulary([text for _, text in items])
-
-    @F.pandas_udf("array<struct<start:int,words:array<int>,seeds:array<bigint>,between:array<bigint>>>")
-    def cut(texts: pd.Series) -> pd.Series:
-        return pd.Series([list(vocabulary.passages(text)) for text in texts], dtype=object)
-
-    @F.pandas_udf("double")
-    def align(passages: pd.Series, places: pd.Series) -> pd.Series:
-        return pd.Series([aligned_words(p, vocabulary.words[i]) for p, i in zip(passages, places)], dtype=float)
-
-    passages = (docs.select("doc_id", text_hash().alias("text_hash"), cut(whole_text()).alias("p"))
-                .withColumn("row", F.monotonically_increasing_id())
-                .select("doc_id", "text_hash", "row", F.explode("p").alias("p"))
-                .select("doc_id", "text_hash", "row", "p.*").checkpoint())
-    seeds = spark.createDataFrame(
-        [(i, int(s)) for i, own in enumerate(vocabulary.seeds) for s in own], "place int, seed bigint")
-    found = passages.select("row", "start", F.explode(F.arrays_zip("seeds", "between")).alias("s")).select("row", "start", "s.*")
-    common = (found.groupBy(F.col("seeds").alias("seed"), "between").count()
-              .groupBy("seed").agg(F.count(F.lit(1)).alias("contexts")))
-    by_rarity = Window.partitionBy("place").orderBy("contexts")
-    rare = (seeds.join(common, "seed").withColumn("share", F.percent_rank().over(by_rarity))
-            .where("share <= 0.5").select("place", F.col("seed").alias("seeds")).checkpoint())
-    pairs = found.join(broadcast_if_small(rare, BROADCAST_ROWS), "seeds").select("row", "start", "place").distinct()
-    names = spark.createDataFrame([(i, item, len(vocabulary.words[i])) for i, (item, _) in enumerate(items)],
-                                  "place int, item_id bigint, item_words int")
-    return (passages.join(pairs, ["row", "start"]).withColumn("aligned", align("words", "place"))
-            .join(F.broadcast(names), "place")
-            .where(F.col("aligned") >= F.least(SHARE * F.col("item_words"), F.lit(ENOUGH_WORDS)))
-            .groupBy("row", "doc_id", "text_hash", "item_id")
-            .agg(F.max("aligned").alias("aligned_words"), F.max(F.col("aligned") / F.col("item_words")).alias("score")))
+    benchmark = Benchmark(items)
+
+    @F.pandas_udf("array<struct<item_id:bigint,aligned_words:double,score:double>>")
+    def leaked(texts: pd.Series) -> pd.Series:
+        return pd.Series([benchmark.leaks(text) for text in texts], dtype=object)
+
+    return docs.select("doc_id", text_hash().alias("text_hash"), F.inline(leaked(whole_text())))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -142,14 +139,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns doc_id, text_hash, item_id, ``aligned_words`` and ``score``, their
     share of the item.  Items of fewer than ``SEED`` words, or NULL, are never
-    found.  A NULL text has no leaks, repeated rows give a row each, and other
+    found, nor are copies that kept no ``SEED`` words in a row.  A NULL text has no leaks, repeated rows give a row each, and other
     columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     passes = max(1, -(-benchmark.count() // ITEMS_PER_PASS))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
     blocks = [benchmark.where(part == i).select("item_id", whole_text().alias("text")).collect() for i in range(passes)]
-    return reduce(DataFrame.union, [_leaks(docs, block) for block in blocks]).drop("row")
+    return reduce(DataFrame.union, [_leaks(docs, block) for block in blocks])
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -60,6 +60,17 @@ def test_finds_copied_and_edited_items_only(spark, corpus):
     assert {r.doc_id for r in clean.collect()} == {r[0] for r in rows} - {doc for doc, _ in leaks}
 
 
+@pytest.mark.parametrize("step", [4, 5])
+def test_finds_edited_copies_beside_exact_ones(spark, step):
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(24)), 1) for i in range(20)]
+    rows = [(i, text, "", 1) for i, text, _ in items]
+    for i, text, _ in items:
+        edited = [f"new{k}" if k % step == step - 1 else w for k, w in enumerate(text.split())]
+        rows.append((100 + i, " ".join(edited), "", 1))
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, ITEMS))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i + d, i) for i in range(20) for d in (0, 100)}
+
+
 def test_blocks_of_the_benchmark_agree(spark, corpus, monkeypatch):
     rows, items, leaks = corpus
     monkeypatch.setattr(decontaminate, "ITEMS_PER_PASS", 20)
