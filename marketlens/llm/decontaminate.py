@@ -31,6 +31,8 @@ from .text import listed_rows, text_hash, whole_text
 SEED = 3
 #: An item has leaked when so much of it, or so many words, align.
 SHARE, ENOUGH_WORDS = 0.5, 30
+#: Fewer aligned words are a common phrase, unless they are the whole item.
+PHRASE = 7
 #: Items handled in one pass over the documents.
 ITEMS_PER_PASS = 20_000
 
@@ -44,7 +46,7 @@ def plain_words(text: str) -> list[bytes]:
 
 def words_needed(item_words: int) -> float:
     """The aligned words from which on an item of ``item_words`` words has leaked."""
-    return min(SHARE * item_words, ENOUGH_WORDS)
+    return min(max(SHARE * item_words, min(item_words, PHRASE)), ENOUGH_WORDS)
 
 
 class Benchmark:
@@ -139,7 +141,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns doc_id, text_hash, item_id, ``aligned_words`` and ``score``, their
     share of the item.  Items of fewer than ``SEED`` words, or NULL, are never
-    found, nor are copies that kept no ``SEED`` words in a row.  A NULL text has no leaks, repeated rows give a row each, and other
+    found, nor are copies that kept no ``SEED`` words in a row.  Items of up to
+    ``PHRASE`` words are found as a whole only.  A NULL text has no leaks, repeated rows give a row each, and other
     columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)

@@ -71,6 +71,16 @@ def test_finds_edited_copies_beside_exact_ones(spark, step):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i + d, i) for i in range(20) for d in (0, 100)}
 
 
+def test_short_items_leak_as_a_whole(spark):
+    items = [(1, "What is the capital of France?", 0), (2, "Name the three largest moons of the planet Jupiter", 0)]
+    texts = ["Rome is the capital, and so it stays.", "Tell me what is the capital of Spain.",
+             "She asked: what is the capital of France", "the three largest moons were seen",
+             "Now name the three largest moons of planet Jupiter."]
+    docs = spark.createDataFrame([(i, text, "", 1) for i, text in enumerate(texts)], DOCS)
+    found = decontaminate.find_leaks(docs, spark.createDataFrame(items, ITEMS))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(2, 1), (4, 2)}
+
+
 def test_blocks_of_the_benchmark_agree(spark, corpus, monkeypatch):
     rows, items, leaks = corpus
     monkeypatch.setattr(decontaminate, "ITEMS_PER_PASS", 20)
