@@ -126,14 +126,15 @@ def aligned_words(passage: np.ndarray, item: np.ndarray) -> float:
     return float(best)
 
 
-def _leaks(docs: DataFrame, items: list[tuple]) -> DataFrame:
-    benchmark = Benchmark(items)
+def _leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The leaks of one block of items, written, so that the block's texts can be freed."""
+    benchmark = Benchmark(items.select("item_id", whole_text().alias("text")).collect())
 
     @F.pandas_udf("array<struct<item_id:bigint,aligned_words:double,score:double>>")
     def leaked(texts: pd.Series) -> pd.Series:
         return pd.Series([benchmark.leaks(text) for text in texts], dtype=object)
 
-    return docs.select("doc_id", text_hash().alias("text_hash"), F.inline(leaked(whole_text())))
+    return docs.select("doc_id", text_hash().alias("text_hash"), F.inline(leaked(whole_text()))).checkpoint()
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -148,8 +149,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     passes = max(1, -(-benchmark.count() // ITEMS_PER_PASS))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
-    blocks = [benchmark.where(part == i).select("item_id", whole_text().alias("text")).collect() for i in range(passes)]
-    return reduce(DataFrame.union, [_leaks(docs, block) for block in blocks])
+    return reduce(DataFrame.union, [_leaks(docs, benchmark.where(part == i)) for i in range(passes)])
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

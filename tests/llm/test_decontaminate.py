@@ -88,6 +88,19 @@ def test_blocks_of_the_benchmark_agree(spark, corpus, monkeypatch):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == leaks
 
 
+def test_a_block_is_written_before_the_next_is_read(spark, corpus, monkeypatch):
+    rows, items, _ = corpus
+    docs, benchmark, steps = spark.createDataFrame(rows[:20], DOCS), spark.createDataFrame(items, ITEMS), []
+    for name in ("collect", "checkpoint"):
+        def noted(df, *args, name=name, whole=getattr(type(docs), name), **kwargs):
+            steps.append(name)
+            return whole(df, *args, **kwargs)
+        monkeypatch.setattr(type(docs), name, noted)
+    monkeypatch.setattr(decontaminate, "ITEMS_PER_PASS", 12)
+    decontaminate.find_leaks(docs, benchmark)
+    assert steps == ["collect", "checkpoint"] * 3
+
+
 def test_empty_tables(spark, corpus):
     rows, items, _ = corpus
     none, benchmark = spark.createDataFrame([], DOCS), spark.createDataFrame(items, ITEMS)
