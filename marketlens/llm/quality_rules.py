@@ -30,6 +30,7 @@ WINDOW = 8
 RULES: dict[str, Callable[[Measures], Column]] = {
     "few_words": lambda m: m["n_words"] < 20,
     "repeated_words": lambda m: 100 * m["n_repeat_words"] > 30 * m["n_words"],
+    "same_words": lambda m: 100 * m["n_same_words"] > 30 * m["n_words"],
     "symbols": lambda m: 10 * m["n_symbols"] > m["n_words"],
     "capitals": lambda m: 10 * m["n_capitals"] > 4 * m["word_chars"],
     "repeated_lines": lambda m: 2 * m["n_dup_lines"] > m["n_lines"],  # a repeated heading is no fault
@@ -93,6 +94,8 @@ def measure(text: Column, word_list: Column | None = None) -> dict[str, Column]:
         "n_lines": F.size(lines).cast("bigint"),
         "n_dup_lines": _bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint"),
         "n_repeat_words": repeated_window_words(word_list),
+        # Words equal to the one before; a few in a row fill no window twice.
+        "n_same_words": _bound(word_list, lambda x: F.size(F.filter(x, lambda w, i: w == F.get(x, i - 1)))).cast("bigint"),
     }
 
 

@@ -66,7 +66,8 @@ def test_verdict_does_not_depend_on_rule_order(spark):
 def test_good_prose_stays_and_junk_goes(spark):
     rng = random.Random(5)
     prose = " ".join("".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 8))) for _ in range(80))
-    junk = [" ".join(w + "###" for w in prose.split()), prose.upper(), "word " * 80, "too short", None]
+    junk = [" ".join(w + "###" for w in prose.split()), prose.upper(), "word " * 80, "too short", None,
+            " ".join(f"{w} " * 6 for w in prose.split())]
     docs = spark.createDataFrame([(0, prose, "k", 0), *[(i, t, "k", 0) for i, t in enumerate(junk, 1)]], SCHEMA)
     kept = quality_rules.keep_good(docs)
     assert kept.columns == docs.columns
