@@ -38,8 +38,8 @@ def register_semantic_views(w: Warehouse) -> DataFrame:
 def open_stored_views(spark: SparkSession, location: str) -> DataFrame:
     """Make the eight views over a stored warehouse known to a session that built nothing.
 
-    The views hold no rows; they read the tables that are current now.  Returns
-    ``view_name, row_count`` of each.
+    The views are temporary and stay with the tables that are current now; open
+    them again after a rebuild.  Returns ``view_name, row_count`` of each.
     """
     return register_semantic_views(Warehouse.from_store(TableStore(spark, location)))
 
