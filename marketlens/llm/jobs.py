@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_folder
-from . import compression_quality, decontaminate, lattice_lm, quality_rules, secret_scan, source_mixture, token_files, warc
+from . import (compression_quality, decontaminate, lattice_lm, quality_rules, secret_scan, sharding, source_mixture,
+               token_alignment, token_files, warc)
 from . import near_duplicates as near
 
 
@@ -82,3 +83,14 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def quality_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """Text measures and the quality verdict of every document."""
     return quality_rules.judge(_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Two tokenizers' tokens of every document, aligned, with how usual their links are."""
+    return token_alignment.align_and_weigh(
+        _table(spark, folder, "documents"), _tokenizer_file("byte_bpe_50k.json").decode(), _tokenizer_file("piece_bpe_32k.model"))
+
+
+def shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document and its place there, and the shard once there is one more."""
+    return sharding.shard_documents(_table(spark, folder, "documents"))
