@@ -22,7 +22,7 @@ from .operators.transforms import (build_dim_customers, build_dim_products,
                                    build_dim_sellers, build_fact_order_items,
                                    build_fact_orders, build_fact_payments,
                                    build_fact_reviews, build_typed_tables)
-from .plans import insights, late_delivery, planning, publish, reports, views
+from .plans import backlog, delivery_history, insights, late_delivery, planning, publish, reports, views
 from .plans import warehouse as warehouse_plan
 from .plans.warehouse import Warehouse
 from .session import scratch_folder
@@ -426,3 +426,20 @@ def products_bought_together(spark: SparkSession, staging_dir: str) -> DataFrame
 
 def review_words_by_score(spark: SparkSession, staging_dir: str) -> DataFrame:
     return planning.review_words_by_score(staged(spark, staging_dir)["stg_reviews"])
+
+
+# -- deliveries over time -----------------------------------------------------------
+
+def late_delivery_history(spark: SparkSession, staging_dir: str) -> DataFrame:
+    w = warehouse(spark, staging_dir)
+    return delivery_history.late_delivery_history(w.orders, w.items, w.customers, w.sellers)
+
+
+def open_orders_by_day(spark: SparkSession, staging_dir: str) -> DataFrame:
+    w = warehouse(spark, staging_dir)
+    return backlog.open_orders_by_day(w.orders, w.customers)
+
+
+def delivery_time_curve(spark: SparkSession, staging_dir: str) -> DataFrame:
+    w = warehouse(spark, staging_dir)
+    return backlog.delivery_time_curve(w.orders, w.customers)

@@ -139,6 +139,11 @@ def build_fact_reviews(stg_reviews: DataFrame) -> DataFrame:
         F.to_date(text_to_timestamp19(r.review_creation_date)).alias("review_created_date"),
         text_to_timestamp19(r.review_answer_timestamp).alias("review_answer_ts"),
     )
+    return reduce_reviews(typed)
+
+
+def reduce_reviews(typed: DataFrame) -> DataFrame:
+    """One row per review id with each field's maximum; reduced rows can be reduced again with new ones."""
     return typed.groupBy("review_id").agg(
         F.max("order_id").alias("order_id"),
         F.max("review_score").alias("review_score"),

@@ -6,28 +6,33 @@
 * ``merge_order_exports`` upserts an order export into the stored orders
   table by ``order_id``; the later row of an id wins.
 
-Both write only the new rows.  They become visible as a new version of the
-table through ``TableStore``, so a failed run leaves the previous version
-visible and a repeated run gives the same table.
+An append writes only the new rows.  A merge also writes the folders anew that
+hold replaced rows, one folder per earlier run, and leaves the others alone.
+The result becomes visible as a new version of the table through ``TableStore``,
+so a failed run leaves the previous version visible and a repeated run gives the
+same table.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.joins import broadcast_if_small
 from ..operators.transforms import build_fact_orders
 from ..schemas import RULES, STAR_SCHEMAS
 from ..session import ensure_checkpoint_dir
-from ..sources.store import TableStore, new_run_id
+from ..sources.store import FOLDER, TableStore, new_run_id
 
 ITEMS = "fact_order_items"
 ORDERS = "fact_orders"
 REASON = "reject_reason"
 _HIT = "_hit"
+#: Keys of a batch that are broadcast rather than shuffled.
+BROADCAST_KEYS = 2_000_000
 
 
 def _conform(df: DataFrame, table: str) -> DataFrame:
@@ -91,6 +96,52 @@ def latest_per_order(batch: DataFrame, arrival: str) -> DataFrame:
     return latest.select("row.*")
 
 
+def having_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Rows with one of ``keys`` (left_semi) or with none of them (left_anti); NULL matches NULL.
+
+    ``keys`` is broadcast when short, so the stored table isn't shuffled.
+    """
+    named = keys.select(*[F.col(c).alias(f"_key_{c}") for c in keys.columns])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in keys.columns])
+    return rows.join(broadcast_if_small(named, BROADCAST_KEYS), same, how)
+
+
+def replace_rows(store: TableStore, name: str, keys: DataFrame, rows: DataFrame,
+                 run_id: str | None = None, columns: list[str] | None = None) -> None:
+    """Publish the table with ``rows`` instead of all stored rows that have one of ``keys``.
+
+    ``keys`` is read three times, so it should be a written table.  Only folders
+    that hold such rows are written anew; a table has one folder per earlier run.
+    """
+    hit = having_keys(store.read_folders(name, keys.schema), keys, "left_semi")
+    folders = [r[FOLDER] for r in hit.select(FOLDER).distinct().collect()]
+    if folders:
+        staying = having_keys(store.read_folders(name, rows.schema, folders).drop(FOLDER), keys, "left_anti")
+        rows = staying.unionByName(rows)
+    store.replace(name, rows, folders, run_id, columns)
+
+
+def merge_latest(store: TableStore, name: str, batch: DataFrame, key: str, position: str,
+                 run_id: str | None = None) -> None:
+    """Merge ``batch`` into a stored table that keeps the row with the greatest ``position`` per ``key``.
+
+    The position is stored too, but readers don't see it.  Rows stored without one
+    are older than all others.
+    """
+    ensure_checkpoint_dir(store.spark)
+    batch = batch.checkpoint()
+    newest = lambda df: df.groupBy(key).agg(
+        F.max_by(F.struct(*batch.columns), F.struct(position)).alias("row")).select("row.*")
+    visible = [c for c in batch.columns if c != position]
+    if not store.exists(name):
+        store.write(name, newest(batch), run_id, columns=visible)
+        return
+    keys = batch.select(key).distinct().checkpoint()
+    stored = store.read_folders(name, batch.schema).drop(FOLDER)
+    merged = newest(having_keys(stored, keys, "left_semi").unionByName(batch))
+    replace_rows(store, name, keys, merged, run_id, visible)
+
+
 def merge_order_exports(store: TableStore, batch: DataFrame, arrival: str,
                         run_id: str | None = None) -> DataFrame:
     """Upsert one order export batch into the stored orders table by ``order_id``.
@@ -99,5 +150,5 @@ def merge_order_exports(store: TableStore, batch: DataFrame, arrival: str,
     the one that arrived last, so merging a batch again changes nothing, even
     after later batches.  Returns the stored table after the merge.
     """
-    store.upsert(ORDERS, latest_per_order(batch, arrival), "order_id", arrival, run_id)
+    merge_latest(store, ORDERS, latest_per_order(batch, arrival), "order_id", arrival, run_id)
     return store.read(ORDERS)

@@ -9,8 +9,7 @@ marker.  Readers always read the newest committed version, so
 * two reruns with the same input give the same visible tables.
 
 A version lists the folders that hold its rows, so ``append`` adds a folder and
-leaves the stored files alone.  A table may hold several rows per key with a
-position; readers then see the row with the greatest position of each key.
+``replace`` exchanges some, and both leave all other stored files alone.
 
 Markers are created under a temporary name and renamed into place through
 the Hadoop file system of the path, which is atomic on HDFS and local
@@ -26,10 +25,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _COMMITS = "_commits"
-# Appended folders after which a table with positions is written anew, without replaced rows.
-COMPACT_AFTER = 20
+FOLDER = "_folder"
 
 
 def new_run_id() -> str:
@@ -89,8 +88,8 @@ class TableStore:
         return f"{self.root}/{self._manifest(name)['locations'][0]}"
 
     def _commit(self, name: str, version: str, locations: list[str],
-                columns: list[str] | None = None, latest: dict | None = None) -> None:
-        manifest = {"locations": locations, "columns": columns, "latest": latest}
+                columns: list[str] | None = None) -> None:
+        manifest = {"locations": locations, "columns": columns}
         self._written.setdefault(name, set()).add(locations[-1])
         commit_dir = self._Path(self._commit_dir(name))
         self._fs.mkdirs(commit_dir)
@@ -103,15 +102,18 @@ class TableStore:
 
     # -- public API ------------------------------------------------------
     def write(self, name: str, df: DataFrame, run_id: str | None = None,
-              partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the new version of ``name``; return its folder."""
+              partition_by: list[str] | None = None, columns: list[str] | None = None) -> str:
+        """Write ``df`` as the new version of ``name``; return its folder.
+
+        ``columns`` are those that readers see, all if not given.
+        """
         version = run_id or new_run_id()
         target = f"{self._table_dir(name)}/v-{version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        self._commit(name, version, [f"{name}/v-{version}"])
+        self._commit(name, version, [f"{name}/v-{version}"], columns)
         return target
 
     def append(self, name: str, df: DataFrame, run_id: str | None = None) -> None:
@@ -121,34 +123,35 @@ class TableStore:
         df.write.mode("errorifexists").parquet(f"{self._table_dir(name)}/v-{version}")
         self._commit(name, version, [*stored["locations"], f"{name}/v-{version}"], stored["columns"])
 
-    def upsert(self, name: str, df: DataFrame, key: str, position: str,
-               run_id: str | None = None) -> None:
-        """Add rows that replace those with the same ``key`` and a smaller ``position``.
+    def read_folders(self, name: str, schema: StructType, folders: list[str] | None = None) -> DataFrame:
+        """A table's rows with ``schema`` and ``_folder``, the one of its folders that holds the row.
 
-        Only ``df`` is written, but for every ``COMPACT_AFTER``th time, when the
-        rows still current are written anew.
+        The schema may have columns that readers of the table don't see; those that
+        a folder lacks are NULL.  ``folders`` limits the rows to some of them.
+        """
+        at = self._manifest(name)["locations"] if folders is None else self._named(name, folders)
+        inside = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)/[^/]+$", 1)
+        rows = self.spark.read.schema(schema).parquet(*[f"{self.root}/{a}" for a in at])
+        return rows.select(*schema.fieldNames(), F.url_decode(inside).alias(FOLDER))
+
+    def _named(self, name: str, folders: list[str]) -> list[str]:
+        return [at for at in self._manifest(name)["locations"] if "/".join(at.split("/")[-2:]) in folders]
+
+    def replace(self, name: str, df: DataFrame, folders: list[str], run_id: str | None = None,
+                columns: list[str] | None = None) -> None:
+        """Publish the table with the rows of ``df`` instead of those in ``folders``; the others stay as they are.
+
+        ``columns`` are those that readers see, as before if not given.
         """
         version = run_id or new_run_id()
-        stored = self._manifest(name) if self.exists(name) else {"locations": [], "latest": True}
-        before = stored["locations"]
-        if not stored["latest"]:  # rows without positions are older than all others
-            unplaced = F.lit(None).cast(df.schema[position].dataType).alias(position)
-            df, before = self.read(name).select("*", unplaced).unionByName(df), []
-        elif len(before) >= COMPACT_AFTER:
-            df, before = self._latest(self._rows(before).unionByName(df), key, position), []
+        stored, gone = self._manifest(name), self._named(name, folders)
         df.write.mode("errorifexists").parquet(f"{self._table_dir(name)}/v-{version}")
-        columns = [c for c in df.columns if c != position]
-        self._commit(name, version, [*before, f"{name}/v-{version}"], columns,
-                     {"key": key, "position": position})
+        kept = [at for at in stored["locations"] if at not in gone]
+        self._commit(name, version, [*kept, f"{name}/v-{version}"], columns or stored["columns"])
 
     def _rows(self, locations: list[str]) -> DataFrame:
         return self.spark.read.parquet(*[f"{self.root}/{at}" for at in locations])
 
-    @staticmethod
-    def _latest(df: DataFrame, key: str, position: str) -> DataFrame:
-        newest = F.max_by(F.struct(*df.columns), F.struct(position)).alias("row")
-        return df.groupBy(key).agg(newest).select("row.*")
-
     def drop_superseded(self, name: str) -> None:
         """Delete rows that this object wrote and the table's current version no longer holds."""
         current = set(self._manifest(name)["locations"])
@@ -180,8 +183,6 @@ class TableStore:
         """The newest committed version of ``name``."""
         manifest = self._manifest(name)
         df = self._rows(manifest["locations"])
-        if manifest.get("latest"):
-            df = self._latest(df, **manifest["latest"])
         return df.select(*manifest["columns"]) if manifest.get("columns") else df
 
     def tables_under(self, prefix: str) -> list[str]:

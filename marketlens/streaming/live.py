@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.cleaning import blank_to_null, text_to_int, text_to_timestamp19
-from ..operators.transforms import build_fact_orders
+from ..operators.transforms import build_fact_orders, reduce_reviews
 from ..plans import views
+from ..plans.maintenance import merge_latest
 from ..plans.warehouse import Warehouse
 from ..sources.store import TableStore
 from .ingest import ARRIVAL, CapturedStaging, read_export_stream
@@ -51,14 +52,11 @@ def start_review_dedup(spark: SparkSession, source: str, store: TableStore, chec
         text_to_int(r.review_score).alias("review_score"),
         F.to_date(text_to_timestamp19(r.review_creation_date)).alias("review_created_date"),
         text_to_timestamp19(r.review_answer_timestamp).alias("review_answer_ts"))
-    reduced = typed.groupBy("review_id").agg(
-        F.max("order_id").alias("order_id"), F.max("review_score").alias("review_score"),
-        F.max("review_created_date").alias("review_created_date"),
-        F.max("review_answer_ts").alias("review_answer_ts"))
+    reduced = reduce_reviews(typed)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # A batch holds the reviews that changed, each reduced over all its rows so far.
-        store.upsert(REVIEWS_LIVE, batch.withColumn("_batch", F.lit(batch_id)), "review_id", "_batch")
+        merge_latest(store, REVIEWS_LIVE, batch.withColumn("_batch", F.lit(batch_id)), "review_id", "_batch")
 
     writer = (reduced.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))

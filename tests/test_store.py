@@ -7,9 +7,8 @@ import tempfile
 
 import pytest
 
-from marketlens.plans.maintenance import append_checked_rows
+from marketlens.plans.maintenance import append_checked_rows, merge_latest
 from marketlens.schemas import STAR_SCHEMAS
-from marketlens.sources import store as store_module
 from marketlens.sources.store import TableStore
 
 
@@ -45,18 +44,28 @@ def test_append_leaves_stored_files_untouched(spark):
     assert sorted(r.id for r in store.read("t").collect()) == [0, 1, 2, 10, 11]
 
 
-def test_upserts_keep_the_greatest_position(spark, monkeypatch):
-    monkeypatch.setattr(store_module, "COMPACT_AFTER", 3)
+def test_merges_keep_the_greatest_position(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
     batch = lambda *rows: spark.createDataFrame(rows, "k string, v string, at int")
     store.write("t", batch(("old", "o", 0), ("a", "o", 0)).drop("at"))
     first, second = batch(("a", "1", 1), ("b", "1", 2)), batch(("a", "2", 3))
     for rows in (first, second, first, first, second, first):
-        store.upsert("t", rows, "k", "at")
+        merge_latest(store, "t", rows, "k", "at")
         assert ("b", "1") in {tuple(r) for r in store.read("t").collect()}
     assert sorted(tuple(r) for r in store.read("t").collect()) == [("a", "2"), ("b", "1"), ("old", "o")]
 
 
+def test_a_merge_writes_only_folders_with_replaced_rows_anew(spark):
+    root = tempfile.mkdtemp(prefix="store-")
+    store = TableStore(spark, root)
+    for at, key in enumerate(("a", "b", "c")):
+        merge_latest(store, "t", spark.createDataFrame([(key, at)], "k string, at int"), "k", "at")
+    first, second, third = store._manifest("t")["locations"]
+    merge_latest(store, "t", spark.createDataFrame([("b", 5), ("d", 5)], "k string, at int"), "k", "at")
+    assert store._manifest("t")["locations"][:2] == [first, third]
+    assert sorted(r.k for r in store.read("t").collect()) == ["a", "b", "c", "d"]
+
+
 def test_superseded_rows_are_deleted(spark):
     root = tempfile.mkdtemp(prefix="store-")
     store = TableStore(spark, root)
