@@ -39,7 +39,8 @@ def main(argv: list[str] | None = None) -> int:
     query.add_argument("statement")
     args = parser.parse_args(argv)
 
-    from .plans import publish, reports, views
+    from .plans import publish, reports
+    from .plans.stored_views import open_views
     from .plans.warehouse import Warehouse, build_from_csv, build_warehouse
     from .session import build_session
     from .sources.staging import read_staging
@@ -52,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "load":
         build_from_csv(spark, args.csv_dir, TableStore(spark, args.warehouse_dir)).show(truncate=False)
     elif args.command == "query":
-        views.register_views(Warehouse.from_store(TableStore(spark, args.warehouse_dir)))
+        open_views(spark, args.warehouse_dir)
         spark.sql(args.statement).show(truncate=False)
     elif args.command == "reports":
         w = Warehouse.from_store(TableStore(spark, args.warehouse_dir))

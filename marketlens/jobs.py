@@ -22,7 +22,7 @@ from .operators.transforms import (build_dim_customers, build_dim_products,
                                    build_dim_sellers, build_fact_order_items,
                                    build_fact_orders, build_fact_payments,
                                    build_fact_reviews, build_typed_tables)
-from .plans import backlog, delivery_history, insights, late_delivery, planning, publish, reports, views
+from .plans import backlog, delivery_history, insights, late_delivery, planning, publish, reports, stored_views, views
 from .plans import warehouse as warehouse_plan
 from .plans.warehouse import Warehouse
 from .session import scratch_folder
@@ -304,14 +304,15 @@ def register_semantic_views(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Build the warehouse, publish the eight views, and count their rows."""
     store = new_store(spark, "warehouse")
     warehouse_plan.build_warehouse(spark, staged(spark, staging_dir), store)
-    return publish.register_semantic_views(Warehouse.from_store(store))
+    return publish.count_views(spark)
 
 
 def query_stored_views(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Build the warehouse, then count the rows of its views in a new session."""
     store = new_store(spark, "warehouse")
     warehouse_plan.build_warehouse(spark, staged(spark, staging_dir), store)
-    return publish.open_stored_views(spark.newSession(), store.root)
+    later = spark.newSession()
+    return publish.count_views(later, stored_views.open_views(later, store.root))
 
 
 def export_dashboard_data(spark: SparkSession, staging_dir: str) -> DataFrame:

@@ -97,20 +97,22 @@ def latest_per_order(batch: DataFrame, arrival: str) -> DataFrame:
 
 
 def having_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Rows with one of ``keys`` (left_semi) or with none of them (left_anti); NULL matches NULL.
-
-    ``keys`` is broadcast when short, so the stored table isn't shuffled.
-    """
+    """Rows with one of ``keys`` (left_semi) or with none of them (left_anti); NULL matches NULL."""
     named = keys.select(*[F.col(c).alias(f"_key_{c}") for c in keys.columns])
     same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in keys.columns])
-    return rows.join(broadcast_if_small(named, BROADCAST_KEYS), same, how)
+    return rows.join(named, same, how)
+
+
+def written_keys(keys: DataFrame) -> DataFrame:
+    """Distinct ``keys``, written once; when short they are broadcast, so the stored table isn't shuffled."""
+    return broadcast_if_small(keys.distinct().checkpoint(), BROADCAST_KEYS)
 
 
 def replace_rows(store: TableStore, name: str, keys: DataFrame, rows: DataFrame,
                  run_id: str | None = None, columns: list[str] | None = None) -> None:
     """Publish the table with ``rows`` instead of all stored rows that have one of ``keys``.
 
-    ``keys`` is read three times, so it should be a written table.  Only folders
+    ``keys`` come from ``written_keys``, as they are read several times.  Only folders
     that hold such rows are written anew; a table has one folder per earlier run.
     """
     hit = having_keys(store.read_folders(name, keys.schema), keys, "left_semi")
@@ -136,7 +138,7 @@ def merge_latest(store: TableStore, name: str, batch: DataFrame, key: str, posit
     if not store.exists(name):
         store.write(name, newest(batch), run_id, columns=visible)
         return
-    keys = batch.select(key).distinct().checkpoint()
+    keys = written_keys(batch.select(key))
     stored = store.read_folders(name, batch.schema).drop(FOLDER)
     merged = newest(having_keys(stored, keys, "left_semi").unionByName(batch))
     replace_rows(store, name, keys, merged, run_id, visible)

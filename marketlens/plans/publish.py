@@ -6,6 +6,7 @@ atomically and a rerun never appends to, or mixes with, an earlier run.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from ..schemas import STAGING_SCHEMAS, STAR_SCHEMAS
 from ..sources.store import TableStore, new_run_id
 from . import reports
-from .views import VIEW_NAMES, category_perf, delivery_review, kpi, monthly_perf, register_views
+from .stored_views import STATEMENTS
+from .views import category_perf, delivery_review, kpi, monthly_perf
 from .warehouse import Warehouse, build_warehouse
 
 DASHBOARD_PANELS = ("revenue_trend", "kpi_tiles", "delivery_vs_rating",
@@ -28,20 +30,9 @@ def _counts(spark: SparkSession, label: str, named: dict[str, DataFrame]) -> Dat
     return reduce(DataFrame.unionByName, frames)
 
 
-def register_semantic_views(w: Warehouse) -> DataFrame:
-    """Publish the eight views and return ``view_name, row_count`` of each."""
-    names = register_views(w)
-    spark = w.orders.sparkSession
-    return _counts(spark, "view_name", {n: spark.table(n) for n in names})
-
-
-def open_stored_views(spark: SparkSession, location: str) -> DataFrame:
-    """Make the eight views over a stored warehouse known to a session that built nothing.
-
-    The views are temporary and stay with the tables that are current now; open
-    them again after a rebuild.  Returns ``view_name, row_count`` of each.
-    """
-    return register_semantic_views(Warehouse.from_store(TableStore(spark, location)))
+def count_views(spark: SparkSession, names: Iterable[str] = STATEMENTS) -> DataFrame:
+    """``view_name, row_count`` of published views, as the session sees them by name."""
+    return _counts(spark, "view_name", {name: spark.table(name) for name in names})
 
 
 def dashboard_datasets(w: Warehouse) -> dict[str, DataFrame]:
@@ -103,7 +94,3 @@ def reset_warehouse_tables(spark: SparkSession, store: TableStore,
             F.lit(name).alias("table_name"), F.lit(len(table.columns)).alias("column_count"),
             "row_count"))
     return reduce(DataFrame.unionByName, frames)
-
-
-__all__ = ["DASHBOARD_PANELS", "VIEW_NAMES", "dashboard_datasets", "export_dashboard_data",
-           "register_semantic_views", "reset_warehouse_tables", "run_all_reports"]

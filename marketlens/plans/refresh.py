@@ -29,7 +29,8 @@ from ..operators.transforms import build_typed_tables, reduce_reviews
 from ..schemas import ENFORCEMENT_ORDER, RULES, STAR_SCHEMAS
 from ..session import ensure_checkpoint_dir
 from ..sources.store import TableStore, new_run_id
-from .maintenance import having_keys, replace_rows
+from .maintenance import having_keys, replace_rows, written_keys
+from .stored_views import publish_tables
 from .warehouse import BUILD_REPORT, BUILD_REPORT_SCHEMA, build_warehouse, rejected_table_name
 
 PARENTS = tuple(dict.fromkeys(fk.parent for rules in RULES.values() for fk in rules.foreign_keys))
@@ -58,14 +59,14 @@ def _keys_to_judge(store: TableStore, name: str, batch: DataFrame, changed: dict
         rows = _stored_rows(store, name).where(by_parent)
         for fk in references:
             keys = keys.unionByName(having_keys(rows, changed[fk.parent], "left_semi").select(*rules.key))
-    return keys.distinct()
+    return written_keys(keys)
 
 
 def _refresh_table(store: TableStore, name: str, typed: DataFrame, changed: dict[str, DataFrame], run_id: str) -> None:
     """Judge the affected rows of one table anew; add the keys that came or went to ``changed``."""
     rules, schema = RULES[name], STAR_SCHEMAS[name]
     batch = typed.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).distinct().checkpoint()
-    keys = _keys_to_judge(store, name, batch, changed).checkpoint()
+    keys = _keys_to_judge(store, name, batch, changed)
     before = having_keys(_stored_rows(store, name), keys, "left_semi").checkpoint()
     rows = before.drop(REJECT).unionByName(batch)
     if name == "fact_reviews":
@@ -74,7 +75,9 @@ def _refresh_table(store: TableStore, name: str, typed: DataFrame, changed: dict
     after = annotate_keys(rows, rules, parents).checkpoint()
 
     # Rows judged as before, such as those of an export sent again, are left alone.
-    news = after.exceptAll(before).select(*rules.key).union(before.exceptAll(after).select(*rules.key)).distinct().checkpoint()
+    both = after.withColumn("_new", F.lit(1)).unionByName(before.withColumn("_new", F.lit(-1)))
+    differing = both.groupBy(*after.columns).agg(F.sum("_new").alias("n")).where("n != 0")
+    news = written_keys(differing.select(*rules.key))
     if news.isEmpty():
         return
     after = having_keys(after, news, "left_semi")
@@ -84,7 +87,7 @@ def _refresh_table(store: TableStore, name: str, typed: DataFrame, changed: dict
         if name in changed:
             came_or_went = came_or_went.union(changed[name]).distinct()
         store.write(_changes_name(name), came_or_went, run_id)
-        changed[name] = store.read(_changes_name(name))
+        changed[name] = written_keys(store.read(_changes_name(name)))
     replace_rows(store, rejected_table_name(name), news,
                  after.where(F.col(REJECT).isNotNull()).withColumn("table_name", F.lit(name)), run_id)
     replace_rows(store, name, news, after.where(F.col(REJECT).isNull()).drop(REJECT), run_id)
@@ -104,7 +107,7 @@ def refresh_warehouse(spark: SparkSession, staging: dict[str, DataFrame], store:
     ensure_checkpoint_dir(spark)
     run_id = run_id or new_run_id()
     unfinished = [name for name in PARENTS if store.exists(_changes_name(name))]
-    changed = {name: rows for name in unfinished if not (rows := store.read(_changes_name(name))).isEmpty()}
+    changed = {name: written_keys(rows) for name in unfinished if not (rows := store.read(_changes_name(name))).isEmpty()}
     typed = build_typed_tables(staging)
     for name in ENFORCEMENT_ORDER:
         _refresh_table(store, name, typed[name], changed, run_id)
@@ -112,4 +115,5 @@ def refresh_warehouse(spark: SparkSession, staging: dict[str, DataFrame], store:
     for name in changed:
         store.write(_changes_name(name), spark.createDataFrame([], changed[name].schema))
     store.write(BUILD_REPORT, spark.createDataFrame(counts, BUILD_REPORT_SCHEMA).coalesce(1), run_id)
+    publish_tables(store)
     return store.read(BUILD_REPORT)

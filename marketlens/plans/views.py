@@ -1,8 +1,8 @@
 """The eight semantic views over the star schema.
 
 Each view is a function of the kept star tables returning a lazy
-DataFrame; ``register_views`` publishes them under their ``v_`` names for
-SQL users and the dashboard.
+DataFrame.  ``stored_views`` publishes the same views under their ``v_`` names
+for SQL users and the dashboard.
 
 Plan notes:
 
@@ -23,12 +23,6 @@ from pyspark.sql import functions as F
 from ..functions.calendar import date_of, month_key, whole_days
 from ..functions.measures import count_where, mean2, money2, pct2
 from ..operators.ordering import sequence_within
-from .warehouse import Warehouse
-
-VIEW_NAMES = ("v_order_revenue", "v_order_payments", "v_customer_orders",
-              "v_delivery_metrics", "v_kpi", "v_monthly_perf", "v_category_perf",
-              "v_delivery_review")
-
 
 def item_totals(items: DataFrame) -> DataFrame:
     """Per order: item price, freight, their sum and the number of item rows."""
@@ -156,25 +150,3 @@ def delivery_review(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     timed = delivery_metrics(orders).where(F.col("days_purchase_to_delivery").isNotNull())
     return timed.join(best, "order_id", "inner").select(
         "order_id", "days_purchase_to_delivery", "is_late", "review_score")
-
-
-def all_views(w: Warehouse) -> dict[str, DataFrame]:
-    """The eight views by their published names."""
-    return {
-        "v_order_revenue": order_revenue(w.orders, w.items),
-        "v_order_payments": order_payments(w.payments),
-        "v_customer_orders": customer_orders(w.orders, w.customers),
-        "v_delivery_metrics": delivery_metrics(w.orders),
-        "v_kpi": kpi(w.orders, w.customers, w.items),
-        "v_monthly_perf": monthly_perf(w.orders, w.items),
-        "v_category_perf": category_perf(w.items, w.products),
-        "v_delivery_review": delivery_review(w.orders, w.reviews),
-    }
-
-
-def register_views(w: Warehouse) -> list[str]:
-    """Publish (or replace) the eight views as temporary views of the session."""
-    views = all_views(w)
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return list(views)

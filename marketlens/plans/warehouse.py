@@ -22,6 +22,7 @@ from ..schemas import ENFORCEMENT_ORDER, RULES, STAR_SCHEMAS
 from ..session import scratch_folder
 from ..sources.staging import convert_to_parquet, load_csv_exports, read_staging, staging_path
 from ..sources.store import TableStore, new_run_id
+from .stored_views import publish_views
 
 BUILD_REPORT = "build_report"
 OUTCOME = "outcome"
@@ -72,11 +73,6 @@ class Warehouse:
                 "fact_reviews": self.reviews}
 
 
-def _conform(df: DataFrame, table: str) -> DataFrame:
-    schema = STAR_SCHEMAS[table]
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-
-
 def build_warehouse(spark: SparkSession, staging: dict[str, DataFrame], store: TableStore,
                     run_id: str | None = None) -> DataFrame:
     """Type, de-duplicate and key-check the exports and write the star schema.
@@ -107,8 +103,7 @@ def build_warehouse(spark: SparkSession, staging: dict[str, DataFrame], store: T
                        store.read(rejected_table_name(name)).count()))
     report = spark.createDataFrame(counts, BUILD_REPORT_SCHEMA)
     store.write(BUILD_REPORT, report.coalesce(1), run_id)
-    from .views import register_views
-    register_views(Warehouse.from_store(store))
+    publish_views(store)
     return store.read(BUILD_REPORT)
 
 

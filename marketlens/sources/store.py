@@ -87,6 +87,10 @@ class TableStore:
         """The folder of a table that was written in one go."""
         return f"{self.root}/{self._manifest(name)['locations'][0]}"
 
+    def folders(self, name: str) -> list[str]:
+        """The folders that hold the rows of the current version."""
+        return [f"{self.root}/{at}" for at in self._manifest(name)["locations"]]
+
     def _commit(self, name: str, version: str, locations: list[str],
                 columns: list[str] | None = None) -> None:
         manifest = {"locations": locations, "columns": columns}

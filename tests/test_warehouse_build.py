@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from marketlens.plans import publish
+from marketlens.plans import publish, stored_views, views
 from marketlens.plans.warehouse import Warehouse, build_warehouse
 from marketlens.schemas import STAGING_SCHEMAS
 from marketlens.sources.store import TableStore
@@ -78,11 +78,21 @@ def test_checked_append_to_payments(spark):
                        ("o4", "conflicting_rows"), ("o404", "fk:fact_orders")]
 
 
-def test_a_later_session_sees_the_views_over_the_current_tables(spark, tmp_path):
+def test_views_show_the_current_tables_in_every_session(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
-    staging = staging_frames(spark)
-    build_warehouse(spark, staging, store)
+    build_warehouse(spark, {n: df.limit(0) for n, df in staging_frames(spark).items()}, store)
     later = spark.newSession()
-    counts = {r["view_name"]: r["row_count"] for r in publish.open_stored_views(later, store.root).collect()}
-    assert len(counts) == 8 and counts["v_kpi"] == 1
-    assert later.sql("SELECT count(*) FROM v_delivery_metrics").first()[0] == counts["v_delivery_metrics"] > 0
+    names = stored_views.open_views(later, store.root)
+    assert {r["view_name"]: r["row_count"] for r in publish.count_views(later, names).collect()} == {
+        name: int(name == "v_kpi") for name in stored_views.STATEMENTS}
+    build_warehouse(spark, _faulty(spark), store)
+    w = Warehouse.from_store(store)
+    expected = {
+        "v_order_revenue": views.order_revenue(w.orders, w.items), "v_order_payments": views.order_payments(w.payments),
+        "v_customer_orders": views.customer_orders(w.orders, w.customers), "v_delivery_metrics": views.delivery_metrics(w.orders),
+        "v_kpi": views.kpi(w.orders, w.customers, w.items), "v_monthly_perf": views.monthly_perf(w.orders, w.items),
+        "v_category_perf": views.category_perf(w.items, w.products), "v_delivery_review": views.delivery_review(w.orders, w.reviews)}
+    for name in names:
+        shown, df = later.sql(f"SELECT * FROM {name}"), expected[name]
+        assert [(f.name, f.dataType) for f in shown.schema] == [(f.name, f.dataType) for f in df.schema]
+        assert sorted(map(str, shown.collect())) == sorted(map(str, df.collect())) != []
