@@ -6,7 +6,7 @@ learn from itself; the difference of the sizes, divided by the larger, is its
 one feature.  A logistic curve fitted on other labelled texts turns it into the
 probability that the text is good.
 
-The fit uses a bounded sample of labelled texts on the driver.  Scoring reads
+The fit uses a bounded number of labelled texts, whole, on the driver.  Scoring reads
 every text whole, row by row, without a shuffle.
 """
 
@@ -20,10 +20,11 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
 from .text import whole_text
 
-#: Labelled texts per class in the sample, and the most characters used of each.
-EXAMPLES, EXAMPLE_CHARS = 2000, 16_000
+#: Labelled documents per class in the sample.
+EXAMPLES = 2000
 #: Every so manieth example fits the curve, the others the dictionaries.
 CURVE_SHARE = 3
 DICTIONARY_BYTES = 64 << 10
@@ -51,7 +52,7 @@ def _dictionary(texts: list[str]) -> bytes:
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes()
     except zstandard.ZstdError:
-        return b"".join(pieces)[-DICTIONARY_BYTES:]
+        return b"".join(pieces)
 
 
 def size_differences(texts: list[str], model: Model) -> np.ndarray:
@@ -82,21 +83,19 @@ def _curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, flo
 def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Model:
     """Learn from ``labels`` (doc_id, quality 0 or 1) and the texts of ``docs``.
 
-    Takes up to ``examples`` labelled documents per class, spread by a hash of
-    doc_id, and of a longer text a stretch of EXAMPLE_CHARS characters from
-    anywhere in it.  The curve keeps the true shares of the classes.  Without
-    labels every text scores one half.
+    Takes up to ``examples`` labelled documents per class with their whole texts,
+    spread by a hash of doc_id; the bound also holds where rows repeat a doc_id.
+    The curve keeps the true shares of the classes.  Without labels every text
+    scores one half.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "quality")
     total = {r.quality: r["count"] for r in known.groupBy("quality").count().collect()}
     spread = F.xxhash64("doc_id")
     chosen = [known.where(F.col("quality") == k).orderBy(spread, "doc_id").limit(examples) for k in (0, 1)]
-    text = whole_text()
-    start = 1 + F.pmod(spread, F.greatest(F.length(text) - EXAMPLE_CHARS, F.lit(1)))
-    rows = (docs.select("doc_id", F.substring(text, start, F.lit(EXAMPLE_CHARS)).alias("example"))
-            .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").collect())
-    rows.sort(key=lambda r: (r.doc_id, r.example))
-    of = {k: [r.example for r in rows if r.quality == k] for k in (0, 1)}
+    rows = docs.select("doc_id", whole_text().alias("example")).join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").checkpoint()
+    of = {k: [r.example for r in rows.where(F.col("quality") == k).orderBy(spread, "doc_id", "example").limit(examples).collect()]
+          for k in (0, 1)}
     model = Model(*[_dictionary([t for i, t in enumerate(of[k]) if i % CURVE_SHARE]) for k in (1, 0)])
     curve = [(t, k, total[k] / len(of[k])) for k in (0, 1) for t in of[k][::CURVE_SHARE]]
     if not curve:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from marketlens.llm import compression_quality
@@ -47,3 +49,35 @@ def test_few_or_no_labels(spark):
     none = compression_quality.score_documents(frame, spark.createDataFrame([], LABELS), F.lit(False))
     assert {r.score for r in none.collect()} == {0.5}
     assert compression_quality.score_documents(spark.createDataFrame([], DOCS), spark.createDataFrame(labels, LABELS), F.lit(False)).count() == 0
+
+
+def test_scores_equal_plain_compression(spark):
+    docs, labels = corpus(200)
+    frames = spark.createDataFrame(docs, DOCS), spark.createDataFrame(labels, LABELS)
+    model = compression_quality.fit(*frames)
+
+    def size(text: str, dictionary: bytes) -> int:
+        data, total = text.encode(), 0
+        for at in range(0, len(data), 1024):
+            packer = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary), write_content_size=False, write_dict_id=False)
+            total += len(packer.compress(data[at:at + 1024]))
+        return total
+
+    expected = []
+    for doc, text, *_ in docs:
+        good, bad = size(text or "", model.good), size(text or "", model.bad)
+        feature = (bad - good) / max(good, bad, 1)
+        expected.append((str(doc), 1 / (1 + math.exp(-model.intercept - model.slope * feature))))
+    out = compression_quality.score_documents(*frames, F.lit(False)).collect()
+    for (doc, score), row in zip(sorted(expected), sorted(out, key=lambda r: str(r.doc_id)), strict=True):
+        assert doc == str(row.doc_id) and row.score == pytest.approx(score)
+
+
+def test_learns_from_whole_texts_of_a_bounded_number_of_rows(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(compression_quality, "_dictionary", lambda texts: learned.extend(texts) or b"")
+    docs = [(1, f"copy {i}") for i in range(3000)] + [(i, f"{i} " + "w " * 30_000) for i in range(2, 30)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(30)], "doc_id int, quality int")
+    compression_quality.fit(spark.createDataFrame(docs, "doc_id int, text string"), labels, examples=9)
+    assert len(learned) == 12 and all(t.startswith("copy") or len(t) > 60_000 for t in learned)
+    assert any(len(t) > 60_000 for t in learned)
