@@ -90,9 +90,9 @@ def products_bought_together(items: DataFrame) -> DataFrame:
              .where("product_a < product_b")
              .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
     total = items.select(F.count_distinct("order_id").alias("total"))
-    lift = F.col("orders_together") * F.col("total") / (F.col("orders_a") * F.col("orders_b"))
+    lift = F.col("orders_together").cast("double") * F.col("total") / F.col("orders_a") / F.col("orders_b")
     return (pairs.join(side("a"), "product_a").join(side("b"), "product_b").crossJoin(F.broadcast(total))  # one row
-            .select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.cast("double").alias("lift")))
+            .select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift")))
 
 
 def review_words_by_score(stg_reviews: DataFrame) -> DataFrame:
