@@ -10,9 +10,8 @@ inferred.  Inputs may be single files, folders or glob patterns.
 * ``load_review_csv`` reads the review export, whose records end in CRLF
   and whose quoted comments (with doubled quotes) may span lines.
 
-A multi-line CSV file cannot be split between tasks, so large review
-exports should arrive as many files, or be converted to Parquet once with
-``convert_to_parquet`` and read from there.
+Both read a large file with many tasks, whether or not line breaks lie in quotes
+(see ``csv_records``).
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import STAGING_SCHEMAS, STAGING_TABLES
+from .csv_records import read_records
 
 
 def _schema_for(table: str):
@@ -51,6 +51,18 @@ def read_staging(spark: SparkSession, folder: str,
     return {t: read_staging_table(spark, staging_path(folder, t), t) for t in tables}
 
 
+def _parse_csv(spark: SparkSession, path: str | list[str], table: str, escape: str, line_end: str,
+               null_value: str | None = None) -> DataFrame:
+    schema = _schema_for(table)
+    options = {"sep": ",", "quote": '"', "escape": escape, "mode": "PERMISSIVE", "multiLine": "true",
+               "charToEscapeQuoteEscaping": "\0",  # a double backslash stays double
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    if null_value is not None:
+        options["nullValue"] = null_value
+    records = read_records(spark, [path] if isinstance(path, str) else list(path), escape, line_end)
+    return records.select(F.from_csv("record", schema.toDDL(), options).alias("r")).select("r.*")
+
+
 def load_staging_csv(spark: SparkSession, path: str | list[str], table: str, *,
                      escape: str = "\\", null_value: str | None = None) -> DataFrame:
     """Read a comma-separated export into the all-text staging table.
@@ -58,26 +70,9 @@ def load_staging_csv(spark: SparkSession, path: str | list[str], table: str, *,
     Columns bind by position to the declared names, the header line is
     skipped, missing fields stay missing (NULL or blank, both mean missing
     downstream) and all other text is kept byte for byte: no trimming, and
-    only an escaped quote is rewritten.  Quoted fields may hold line breaks, so
-    a file is read by one task; large exports should arrive as many files.
+    only an escaped quote is rewritten.  Quoted fields may hold line breaks.
     """
-    schema = _schema_for(table)
-    reader = (spark.read.schema(schema)
-              .option("header", "true")
-              .option("sep", ",")
-              .option("quote", '"')
-              .option("escape", escape)
-              .option("charToEscapeQuoteEscaping", "\0")  # a double backslash stays double
-              .option("mode", "PERMISSIVE")
-              .option("ignoreLeadingWhiteSpace", "false")
-              .option("ignoreTrailingWhiteSpace", "false")
-              .option("multiLine", "true")
-              .option("lineSep", "\n")
-              .option("enforceSchema", "true"))
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    paths = [path] if isinstance(path, str) else list(path)
-    return reader.csv(paths)
+    return _parse_csv(spark, path, table, escape, "\n", null_value)
 
 
 def load_review_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -87,20 +82,7 @@ def load_review_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     field, as do leading and trailing spaces and a trailing CR inside a
     quoted answer time.
     """
-    schema = _schema_for("stg_reviews")
-    paths = [path] if isinstance(path, str) else list(path)
-    return (spark.read.schema(schema)
-            .option("header", "true")
-            .option("sep", ",")
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("multiLine", "true")
-            .option("lineSep", "\r\n")
-            .option("mode", "PERMISSIVE")
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
-            .option("enforceSchema", "true")
-            .csv(paths))
+    return _parse_csv(spark, path, "stg_reviews", '"', "\r\n")
 
 
 def load_csv_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

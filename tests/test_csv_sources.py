@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from marketlens.plans import reports, views
 from marketlens.plans.warehouse import Warehouse
 from marketlens.schemas import STAGING_SCHEMAS
+from marketlens.sources import csv_records
 from marketlens.sources.staging import load_review_csv, load_staging_csv
 
 from .fixture_rows import staging_frames
@@ -66,6 +68,35 @@ def test_review_export_keeps_line_breaks_inside_quotes(spark):
     ]
 
 
+@pytest.mark.parametrize("limit", [1_000_000, 0])
+@pytest.mark.parametrize("escape, line_end", [("\\", "\n"), ('"', "\r\n")])
+def test_large_file_is_cut_anywhere(spark, monkeypatch, escape, line_end, limit):
+    """Byte ranges of 300 bytes start inside comments, cut them in three and more, or hold no line start."""
+    monkeypatch.setattr(csv_records, "MAX_BROADCAST_RANGES", limit)
+    rng = random.Random(11)
+    columns = STAGING_SCHEMAS["stg_reviews"].fieldNames()
+    words = ["bom", '"muito"', "a,b", "\n", "\r\n", "\r", " ", "é😀", "\n\n", "x" * 40]
+    rows = []
+    for i in range(400):  # made-up comments, a few of them far longer than a range
+        comment = "".join(rng.choice(words) for _ in range(rng.choice([1, 2, 5, 5, 200]) if i % 7 else 0))
+        rows.append((f"r{i}", f"o{i}", "5", None, comment or None, "2018-01-15 00:00:00", "2018-01-16 10:00:00"))
+    quoted = lambda v: '"' + v.replace('"', escape + '"') + '"' if set(v) & set(',"\r\n') else v
+    folder = tempfile.mkdtemp(prefix="csv-")
+    for part in (0, 1):
+        lines = [",".join(columns), *(",".join(quoted(v or "") for v in r) for r in rows[part::2])]
+        _write(folder, f"part-{part}.csv", (line_end.join(lines) + line_end).encode())
+    load = load_review_csv if escape == '"' else lambda s, path: load_staging_csv(s, path, "stg_reviews")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        got = [tuple(r) for r in load(spark, folder).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert sorted(got) == sorted(rows)
+
+
 def test_repartitioning_changes_nothing(spark):
     staging = staging_frames(spark)
     spread = {name: df.repartition(5) for name, df in staging.items()}
