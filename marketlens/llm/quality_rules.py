@@ -40,6 +40,12 @@ RULES: dict[str, Callable[[Measures], Column]] = {
 #: The rules that decide ``base_failed``.
 BASE_RULES = ("few_words", "repeated_words")
 
+#: The measures that ``judge`` returns for every text, whatever the verdict.
+REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+#: Shorter run times of a rule, in seconds, can't be told from noise.
+SHORTEST = 0.005
+
 
 def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once."""
@@ -104,7 +110,8 @@ def rule_order(docs: DataFrame, rules: Mapping[str, Callable[[Measures], Column]
     """Rule names by rejected share per second of run time, highest first.
 
     Each rule runs alone over a random sample of about ``sample_rows`` texts,
-    twice, and the shorter time counts.  An empty table keeps the given order.
+    three times; the shortest time counts, less that of a job that only reads the
+    sample.  An empty table keeps the given order.
     """
     total = docs.count()
     if not total:
@@ -112,15 +119,21 @@ def rule_order(docs: DataFrame, rules: Mapping[str, Callable[[Measures], Column]
     sample = docs.select(whole_text().alias("text")).sample(min(1.0, sample_rows / total), seed).persist()
     try:
         sample.count()
-        gain = {}
-        for name, rule in rules.items():
-            rejected = sample.agg(F.avg(rule(measure(F.col("text"))).cast("double")))
-            seconds = []
-            for _ in range(2):
+
+        def run(marked: Column) -> tuple[float, float]:
+            """The share of texts marked and the seconds that it takes to find it."""
+            share, seconds = sample.agg(F.avg(marked.cast("double"))), []
+            for _ in range(3):
                 began = time.monotonic()
-                share = rejected.first()[0] or 0.0
+                found = share.first()[0] or 0.0
                 seconds.append(time.monotonic() - began)
-            gain[name] = share / min(seconds)
+            return found, min(seconds)
+
+        _, overhead = run(F.col("text").isNull())
+        gain = {}
+        for name, rule in rules.items():
+            share, seconds = run(rule(measure(F.col("text"))))
+            gain[name] = share / max(seconds - overhead, SHORTEST)
         return sorted(rules, key=gain.get, reverse=True)
     finally:
         sample.unpersist()
@@ -155,10 +168,11 @@ def judge(docs: DataFrame) -> DataFrame:
     """
     order = rule_order(docs)
     split = docs.select("doc_id", whole_text().alias("text")).withColumn("words", words(F.col("text")))
-    measured = split.select("doc_id", *[
-        value.alias(name) for name, value in measure(F.col("text"), F.col("words")).items()])
-    columns = {name: F.col(name) for name in measured.columns}
-    return measured.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        first_failure(columns, list(BASE_RULES)).isNotNull().alias("base_failed"),
-        first_failure(columns, order).isNull().alias("kept"))
+    measures = measure(F.col("text"), F.col("words"))
+    reported = split.select("*", *[measures[name].alias(name) for name in REPORTED])
+    # The other measures stand inside the cascade and are worked out only for texts that reach their rule.
+    measures |= {name: F.col(name) for name in REPORTED}
+    return reported.select(
+        "doc_id", *REPORTED,
+        first_failure(measures, list(BASE_RULES)).isNotNull().alias("base_failed"),
+        first_failure(measures, order).isNull().alias("kept"))

@@ -84,3 +84,11 @@ def test_rule_that_rejects_more_per_second_comes_first(spark):
     docs = spark.createDataFrame([(i, "a few words", None, None) for i in range(50)], SCHEMA)
     order = quality_rules.rule_order(docs)
     assert order[0] == "few_words" and sorted(order) == sorted(quality_rules.RULES)
+
+
+def test_costly_measures_wait_for_their_rule(spark):
+    """Only the cascade itself counts capitals and repeated neighbours; no earlier step does so for every text."""
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts())], SCHEMA)
+    plan = quality_rules.judge(docs)._jdf.queryExecution().optimizedPlan().toString()
+    steps = [line for line in plan.splitlines() if r"\p{Lu}" in line]
+    assert len(steps) == 1 and "CASE WHEN" in steps[0].split(r"\p{Lu}")[0]
