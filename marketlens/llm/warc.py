@@ -11,13 +11,13 @@ file system that Spark can write to will do.
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import io
 import re
 from collections.abc import Iterator
+from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,8 +122,25 @@ def _page_id(record_id: str | None) -> int | None:
     return int(number) if number else None
 
 
-def _records(archive: gzip.GzipFile) -> Iterator[tuple]:
-    """The READ_SCHEMA rows of one archive, read record by record."""
+class _Joined(io.RawIOBase):
+    """The bytes of an archive, put together from batches of its lines as they are read."""
+
+    def __init__(self, batches: Iterator[pa.RecordBatch]):
+        self.batches, self.rest = batches, memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        while not self.rest and (batch := next(self.batches, None)) is not None:
+            self.rest = memoryview("".join(f"{line}\n" for line in batch["value"].to_pylist()).encode())
+        size = min(len(buffer), len(self.rest))
+        buffer[:size], self.rest = self.rest[:size], self.rest[size:]
+        return size
+
+
+def _records(archive: io.BufferedReader) -> Iterator[tuple]:
+    """The READ_SCHEMA rows of archives that follow each other, read record by record."""
     while line := archive.readline():
         if not line.strip():
             continue
@@ -146,15 +163,16 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the archives under ``path``, with the columns of READ_SCHEMA.
 
     ``payload_digest`` and ``payload_bytes`` of a response are computed from
-    its payload; those of a revisit come from its headers.
+    its payload; those of a revisit come from its headers.  Archives may have any
+    size, as a task holds a few thousand lines and one record at a time.
     """
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = [c.split()[0] for c in READ_SCHEMA.split(", ")]
-        for batch in batches:
-            for content in batch["content"]:
-                rows = _records(gzip.open(io.BytesIO(content)))
-                yield pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([(c.split()[0], pa.int64() if c.endswith("bigint") else pa.string())
+                            for c in READ_SCHEMA.split(", ")])
+        records = _records(io.BufferedReader(_Joined(batches), 1 << 20))
+        while rows := list(islice(records, 10_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    files = spark.read.format("binaryFile").load(path).select("content")
-    return files.mapInPandas(parse, READ_SCHEMA)
+    lines = spark.read.option("lineSep", "\n").text(path)  # a gzipped file is never split, so its lines stay in order
+    return lines.mapInArrow(parse, READ_SCHEMA)

@@ -45,6 +45,14 @@ def test_round_trip(spark, tmp_path, min_bytes):
     assert {tuple(r) for r in out} == expected(rows, min_bytes)
 
 
+def test_one_task_reads_many_small_archives(spark, tmp_path):
+    path = str(tmp_path / "archives")
+    warc.write_archives(spark.createDataFrame(pages(), SCHEMA), path, records_per_file=3)
+    assert len(list((tmp_path / "archives").glob("part-*"))) >= len(pages()) // 3
+    out = warc.read_archives(spark, path).collect()
+    assert len(out) == len(pages()) and {tuple(r) for r in out} == expected(pages(), 0)
+
+
 def test_files_hold_each_payload_once_in_the_standard_layout(spark, tmp_path):
     path = tmp_path / "archives"
     warc.write_archives(spark.createDataFrame(pages(), SCHEMA), str(path), date="2024-01-31T00:00:00Z")
