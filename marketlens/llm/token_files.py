@@ -1,8 +1,8 @@
 """Documents as token ids in binary files, in ascending doc_id order.
 
 The documents are range-partitioned and sorted by doc_id; every partition
-becomes one file, committed by Spark's own writer.  A file is a row of segments
-of little-endian 64-bit words::
+becomes one or more files of limited size, committed by Spark's own writer.  A
+file is a row of segments of little-endian 64-bit words::
 
     documents, ids, blocks, words | doc_id ... | ids per document ... |
     words per block ... | Simple-8b words ... | END
@@ -34,6 +34,8 @@ END = "\nS8BEND\n"
 NO_ID = -(1 << 63)
 #: A segment ends with the document that brings it to this many ids.
 SEGMENT_IDS = 1 << 20
+#: Segments in a file: 0.3 GB at most, unless single documents are longer than a segment.
+FILE_SEGMENTS = 32
 #: Chunks of text whose ids are remembered; as many again may be kept from before.
 REMEMBERED = 450_000
 
@@ -112,12 +114,14 @@ def _segment(doc_ids: list, parts: list[bytes]) -> bytes:
     return np.concatenate([np.array(x, "<i8") for x in (head, named, sizes, per_block)]).tobytes() + words.astype("<u8").tobytes()
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int = 0) -> None:
+def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int = 0,
+                 segment_ids: int = SEGMENT_IDS, file_segments: int = FILE_SEGMENTS) -> None:
     """Write the ids of every row of ``docs`` (doc_id, text), each ended by ``end_id``, under ``path``.
 
     ``tokenizer_json`` is the content of a byte-level BPE tokenizer's file.  A
     NULL text is empty, a NULL doc_id sorts first, rows that repeat a doc_id
     follow each other in the order of their texts, and other columns are ignored.
+    A segment ends once it holds ``segment_ids`` ids, a file with ``file_segments``.
     """
     end = np.array([end_id], "<u4").tobytes()
 
@@ -128,7 +132,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int =
                 doc_ids.append(doc)
                 parts.append(encoder.encode(text.as_py()) + end)
                 size += len(parts[-1]) // 4
-                if size >= SEGMENT_IDS:
+                if size >= segment_ids:
                     yield pa.RecordBatch.from_pydict({"segment": pa.array([_segment(doc_ids, parts)], pa.binary())})
                     doc_ids, parts, size = [], [], 0
         if parts:
@@ -137,7 +141,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int =
     rows = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
      .mapInArrow(encode, "segment binary").select(F.col("segment").cast("string"))
-     .write.option("lineSep", END).text(path))
+     .write.option("lineSep", END).option("maxRecordsPerFile", file_segments).text(path))
 
 
 def read_segments(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -177,8 +181,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     rows = files.mapInPandas(read, schema).checkpoint()
-    # Names are numbered in order; a longer number comes later.  One row per file.
-    in_order = Window.orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)
+    # Names hold the number of the partition and that of the file in it.  One row per file.
+    number = [F.regexp_extract("file", r"part-(\d+)-[^/]*-c(\d+)[^/]*$", i).cast("bigint") for i in (1, 2)]
+    in_order = Window.orderBy(*number).rowsBetween(Window.unboundedPreceding, -1)
     before = rows.groupBy("file").agg(F.sum("n_tokens").alias("ids")).select(
         "file", F.coalesce(F.sum("ids").over(in_order), F.lit(0)).alias("before"))
     return rows.join(broadcast_if_small(before, 1_000_000), "file").select(

@@ -53,6 +53,17 @@ def test_files_read_back_in_order(spark, tmp_path, tokenizer_json):
     assert len(list((tmp_path / "tokens").glob("part-*"))) > 1
 
 
+def test_files_of_limited_size_read_back_in_order(spark, tmp_path, tokenizer_json):
+    """Over 1,000 files from one partition, so that their numbers grow by a digit."""
+    rows = [(i, f"document {i}", None, None) for i in range(2100)]
+    path = tmp_path / "tokens"
+    token_files.write_tokens(spark.createDataFrame(rows, SCHEMA), str(path), tokenizer_json, segment_ids=1, file_segments=2)
+    assert len(list(path.glob("part-*"))) >= 1050
+    out = token_files.read_tokens(spark, str(path)).orderBy("start").collect()
+    assert [r.doc_id for r in out] == [r[0] for r in rows]
+    assert all(b.start == a.start + a.n_tokens for a, b in zip(out, out[1:]))
+
+
 def test_empty_table(spark, tmp_path, tokenizer_json):
     token_files.write_tokens(spark.createDataFrame([], SCHEMA), str(tmp_path / "none"), tokenizer_json)
     assert token_files.read_tokens(spark, str(tmp_path / "none")).count() == 0
