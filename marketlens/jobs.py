@@ -22,10 +22,10 @@ from .operators.transforms import (build_dim_customers, build_dim_products,
                                    build_dim_sellers, build_fact_order_items,
                                    build_fact_orders, build_fact_payments,
                                    build_fact_reviews, build_typed_tables)
-from .plans import backlog, delivery_history, insights, late_delivery, planning, publish, reports, stored_views, views
+from .plans import backlog, delivery_history, insights, late_delivery, places, planning, publish, reports, stored_views, views
 from .plans import warehouse as warehouse_plan
 from .plans.warehouse import Warehouse
-from .session import scratch_folder
+from .session import ensure_checkpoint_dir, scratch_folder
 from .sources.staging import read_staging
 from .sources.store import TableStore
 
@@ -444,3 +444,9 @@ def open_orders_by_day(spark: SparkSession, staging_dir: str) -> DataFrame:
 def delivery_time_curve(spark: SparkSession, staging_dir: str) -> DataFrame:
     w = warehouse(spark, staging_dir)
     return backlog.delivery_time_curve(w.orders, w.customers)
+
+
+def unify_city_names(spark: SparkSession, staging_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    s = read_staging(spark, staging_dir, ("stg_customers", "stg_sellers"))
+    return places.unify_city_names(s["stg_customers"], s["stg_sellers"])
