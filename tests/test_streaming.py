@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 import time
+from datetime import datetime, timedelta
 
 from marketlens.schemas import STAGING_SCHEMAS
 from marketlens.sources.store import TableStore
-from marketlens.streaming import ingest, live
+from marketlens.streaming import ingest, live, stuck_orders
 
 
-def _drop_file(spark, folder: str, rows, tick: int) -> None:
+def _drop_file(spark, folder: str, rows, tick: int, schema=STAGING_SCHEMAS["stg_orders"]) -> None:
     # Each made-up export file lands in the watched folder with a later time.
     staging = os.path.join(tempfile.mkdtemp(prefix="export-"), "data")
-    spark.createDataFrame(rows, STAGING_SCHEMAS["stg_orders"]).coalesce(1).write.parquet(staging)
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(staging)
     part = [f for f in os.listdir(staging) if f.endswith(".parquet")][0]
     os.makedirs(folder, exist_ok=True)
     target = os.path.join(folder, f"export-{tick:03d}.parquet")
@@ -54,3 +56,41 @@ def test_late_alerts_once_per_order(spark):
     live.start_late_delivery_alerts(spark, watched, output, checkpoint).awaitTermination()
     got = [(r["order_id"], r["days_late"]) for r in spark.read.parquet(output).collect()]
     assert got == [("o1", 2)]
+
+
+def _stuck(events, days: int) -> dict:
+    """The first event after which each order waited too long, found by looking at every pair of events."""
+    latest, alerts = max(e[3] for e in events), {}
+    for order, status, _, at in sorted(events, key=lambda e: e[3]):
+        own = [(e[3], stuck_orders.STAGES.index(e[2])) for e in events if e[0] == order]
+        until = min((t for t, _ in own if t > at), default=latest)
+        delivered = any(s == 3 and t <= at for t, s in own)
+        if status not in stuck_orders.DROPPED and not delivered and until - at > timedelta(days=days):
+            alerts.setdefault(order, (stuck_orders.STAGES[max(s for t, s in own if t == at)], at))
+    return alerts
+
+
+def test_stuck_orders_alert_once_and_in_time(spark):
+    """Made-up events, many at equal times or exactly as long apart as allowed, over files and restarts."""
+    rng, start, events = random.Random(5), datetime(2018, 2, 1, 23, 59, 59), []
+    for i in range(60):
+        at, status = start + timedelta(days=rng.randint(0, 20)), rng.choice(["shipped", "shipped", None, "canceled"])
+        for stage in stuck_orders.STAGES[:rng.randint(1, 4)]:
+            events.append((f"o{i}", status, stage, at))
+            at += rng.choice([timedelta(0), timedelta(days=1), timedelta(days=5), timedelta(days=5, seconds=1), timedelta(days=9)])
+    events.append(("early", "delivered", "delivered", start))
+    events.append(("early", "delivered", "shipped", start + timedelta(days=8)))
+    events.sort(key=lambda e: e[3])
+    watched, output, checkpoint = (tempfile.mkdtemp(prefix=f"stuck-{p}-") for p in ("events", "alerts", "checkpoint"))
+    size = len(events) // 5 + 1
+    early = 0
+    for tick in range(5):
+        _drop_file(spark, watched, events[tick * size:(tick + 1) * size], tick, stuck_orders.EVENT_SCHEMA)
+        if tick in (1, 4):
+            stuck_orders.start_stuck_order_alerts(spark, watched, output, checkpoint, 5, max_files_per_trigger=1).awaitTermination()
+            early = early or spark.read.parquet(output).count()
+            seen = _stuck(events[:(tick + 1) * size], 5)
+            got = [tuple(r) for r in spark.read.parquet(output).collect()]
+            assert sorted(got) == sorted((order, *alert) for order, alert in seen.items())
+    stuck_orders.start_stuck_order_alerts(spark, watched, output, checkpoint, 5).awaitTermination()
+    assert spark.read.parquet(output).count() == len(seen) > early > 0
