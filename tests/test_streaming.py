@@ -94,3 +94,9 @@ def test_stuck_orders_alert_once_and_in_time(spark):
             assert sorted(got) == sorted((order, *alert) for order, alert in seen.items())
     stuck_orders.start_stuck_order_alerts(spark, watched, output, checkpoint, 5).awaitTermination()
     assert spark.read.parquet(output).count() == len(seen) > early > 0
+
+
+def test_orders_are_followed_without_a_python_call_each(spark):
+    events = spark.readStream.schema(stuck_orders.EVENT_SCHEMA).parquet(tempfile.mkdtemp(prefix="stuck-plan-"))
+    plan = stuck_orders.stuck_orders(events)._jdf.queryExecution().analyzed().toString()
+    assert "session_window" in plan and "FlatMapGroupsInPandasWithState" not in plan
