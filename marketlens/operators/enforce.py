@@ -22,6 +22,8 @@ Each reference check is one join against the parent's kept keys (unique
 by construction); adaptive execution broadcasts small parents and splits
 hot keys of the child side.  ``enforce_keys`` builds only the kept rows
 (filters and semi joins); ``annotate_keys`` labels every row in one chain.
+``annotate_large`` gives the same rows and shuffles only key columns, as long as
+few keys repeat or lack their parent; it suits tables read straight from files.
 """
 
 from __future__ import annotations
@@ -33,9 +35,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import ENFORCEMENT_ORDER, RULES, TableRules
+from .joins import row_count_at_most
 
 REJECT = "reject_rule"
 _MATCH = "_parent_match"
+#: Keys that ``annotate_large`` broadcasts at most, per check.
+FEW_KEYS = 500_000
 
 
 def _any_null(columns: tuple[str, ...]):
@@ -104,6 +109,45 @@ def annotate_keys(df: DataFrame, rules: TableRules,
     return annotated.unionByName(no_key)
 
 
+def annotate_large(df: DataFrame, rules: TableRules, parents: dict[str, DataFrame] | None = None,
+                   few: int = FEW_KEYS) -> DataFrame:
+    """The rows of ``annotate_keys``, with full rows shuffled only where their key repeats.
+
+    The keys that occur more than once, and the references that match no parent, are
+    found from the key columns alone and written to the checkpoint folder.  Up to
+    ``few`` of them are broadcast to the rows; if there are more, the check falls back
+    to the shuffles of ``annotate_keys``.  ``df`` is read once for each of these steps,
+    so it should be a plain projection of stored files.
+    """
+    key = list(rules.key)
+    columns = df.columns
+    key_complete = reduce(and_, [F.col(k).isNotNull() for k in key])
+    repeated = df.where(key_complete).groupBy(*key).count().where("count > 1").select(*key).checkpoint()
+    if not row_count_at_most(repeated, few):
+        return annotate_keys(df, rules, parents)
+    own_rules = TableRules(rules.key, rules.required)
+    single = df.where(key_complete).join(F.broadcast(repeated), key, "left_anti").select(
+        *columns, F.when(_any_null(rules.required), F.lit("null")).alias(REJECT))
+    several = annotate_keys(df.join(F.broadcast(repeated), key, "left_semi").select(*columns), own_rules)
+    annotated = single.unionByName(several)
+    for fk in rules.foreign_keys:
+        if parents is None or fk.parent not in parents:
+            raise ValueError(f"parent table {fk.parent} is needed to check {fk.table}.{fk.column}")
+        parent_keys = parents[fk.parent].select(F.col(fk.column))
+        lost = (df.select(fk.column).where(F.col(fk.column).isNotNull()).distinct()
+                .join(parent_keys, fk.column, "left_anti").checkpoint())
+        if row_count_at_most(lost, few):
+            joined = annotated.join(F.broadcast(lost.withColumn(_MATCH, F.lit(True))), fk.column, "left")
+            is_orphan = F.col(_MATCH).isNotNull() | F.col(fk.column).isNull()
+        else:
+            joined = annotated.join(parent_keys.withColumn(_MATCH, F.lit(True)), fk.column, "left")
+            is_orphan = F.col(_MATCH).isNull()
+        orphan = F.when(is_orphan, F.lit(f"fk:{fk.parent}"))
+        annotated = joined.select(*columns, F.coalesce(F.col(REJECT), orphan).alias(REJECT))
+    no_key = df.where(~key_complete).distinct().withColumn(REJECT, F.lit("null"))
+    return annotated.unionByName(no_key)
+
+
 def kept_rows(annotated: DataFrame) -> DataFrame:
     """The rows of an annotated table that enter the star schema."""
     return annotated.where(F.col(REJECT).isNull()).drop(REJECT)

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ..operators.enforce import REJECT, annotate_keys, enforce_all
-from ..operators.transforms import build_typed_tables
+from ..operators.enforce import REJECT, annotate_keys, annotate_large, enforce_all
+from ..operators.transforms import build_typed_tables, customer_rows
 from ..schemas import ENFORCEMENT_ORDER, RULES, STAR_SCHEMAS
-from ..session import scratch_folder
+from ..session import ensure_checkpoint_dir, scratch_folder
 from ..sources.staging import convert_to_parquet, load_csv_exports, read_staging, staging_path
 from ..sources.store import TableStore, new_run_id
 from .stored_views import publish_views
@@ -79,17 +79,21 @@ def build_warehouse(spark: SparkSession, staging: dict[str, DataFrame], store: T
 
     Tables are written parents first; each child is checked against the
     parent as written, which cuts the lineage between stages.  Each table is
-    one pass: its kept and rejected rows (with the rule that rejected them)
+    written once: its kept and rejected rows (with the rule that rejected them)
     leave in a single partitioned write and are published as two tables.
     Publishing is atomic, so a rerun after a stop leaves exactly the tables
     of one clean run.  Returns ``table_name, rows_written, rows_rejected``.
     """
+    ensure_checkpoint_dir(spark)
     run_id = run_id or new_run_id()
-    typed = build_typed_tables(staging)
+    # Repeated customer rows are found with the keys, as in the other tables.
+    typed = build_typed_tables(staging) | {"dim_customers": customer_rows(staging["stg_customers"])}
     counts = []
     for name in ENFORCEMENT_ORDER:
         parents = {fk.parent: store.read(fk.parent) for fk in RULES[name].foreign_keys}
-        annotated = annotate_keys(typed[name], RULES[name], parents)
+        # Reviews are reduced by their key already, which costs a shuffle each time they are read.
+        annotate = annotate_keys if name == "fact_reviews" else annotate_large
+        annotated = annotate(typed[name], RULES[name], parents)
         columns = [f.name for f in STAR_SCHEMAS[name].fields]
         outcome = F.when(F.col(REJECT).isNull(), "kept").otherwise("rejected")
         typed_columns = [F.col(f.name).cast(f.dataType) for f in STAR_SCHEMAS[name].fields]
