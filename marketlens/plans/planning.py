@@ -51,22 +51,38 @@ def seller_cohort_activity(orders: DataFrame, items: DataFrame) -> DataFrame:
 def sales_cube(orders: DataFrame, items: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders, buyers, items and revenue by month, category and state, with all subtotals.
 
-    ``level`` names the columns a row is grouped by; the others are NULL.  Items
-    are summed per order and category first, so the eight groupings expand
-    fewer rows.
+    ``level`` names the columns a row is grouped by; the others are NULL.  Buyers and
+    orders are counted by marks: in each grouping, one row of a person or order is marked
+    per group.  So the groupings only add up numbers and no id is copied eight times.
     """
     sales = (category_items(items, products).groupBy("order_id", "category")
              .agg(F.count(F.lit(1)).alias("units"), F.sum(F.col("price") + F.col("freight_value")).alias("revenue")))
+    # An order has one month and one state, so its rows differ in category alone.
+    marked = F.col("category") == F.min("category").over(Window.partitionBy("order_id"))
     buyers = customers.select("customer_id", "customer_unique_id", "state")
-    rows = (sales.join(orders.select("order_id", "customer_id", month_key("purchase_ts").alias("month"))
-                       .where("month IS NOT NULL"), "order_id").join(buyers, "customer_id"))
-    cube = rows.cube(*CUBE).agg(
-        *[F.grouping(c).alias(f"no_{c}") for c in CUBE],
-        F.count_distinct("order_id").alias("orders"), F.count_distinct("customer_unique_id").alias("customers"),
+    rows = (sales.withColumn("marked", marked.cast("int"))
+            .join(orders.select("order_id", "customer_id", month_key("purchase_ts").alias("month"))
+                  .where("month IS NOT NULL"), "order_id").join(buyers, "customer_id"))
+    persons = rows.groupBy("customer_unique_id", *CUBE).agg(
+        F.count(F.lit(1)).alias("in_category"), F.sum("marked").alias("in_all"),
+        F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+    levels = {}
+    for turn in range(len(CUBE)):  # groupings that begin alike share one sort
+        columns = CUBE[turn:] + CUBE[:turn]
+        for n in range(1 if turn else 0, len(CUBE) if turn else len(CUBE) + 1):
+            level = ",".join(c for c in CUBE if c in columns[:n]) or "all"
+            order = columns[n:] or ("customer_unique_id",)
+            first = F.row_number().over(Window.partitionBy("customer_unique_id", *columns[:n]).orderBy(*order)) == 1
+            levels[level] = f"buyers_{len(levels)}"
+            persons = persons.withColumn(levels[level], (first & F.col("customer_unique_id").isNotNull()).cast("int"))
+    cube = persons.cube(*CUBE).agg(
+        *[F.grouping(c).alias(f"no_{c}") for c in CUBE], *[F.sum(c).alias(c) for c in ("in_category", "in_all", *levels.values())],
         F.sum("units").alias("items"), money2(F.sum("revenue")).alias("gross_revenue"))
     named = F.concat_ws(",", *[F.when(F.col(f"no_{c}") == 0, c) for c in CUBE])
-    return cube.where("items > 0").select(
-        F.when(named == "", "all").otherwise(named).alias("level"), *CUBE, "orders", "customers", "items", "gross_revenue")
+    return cube.where("items > 0").withColumn("level", F.when(named == "", "all").otherwise(named)).select(
+        "level", *CUBE, F.when(F.col("no_category") == 0, F.col("in_category")).otherwise(F.col("in_all")).alias("orders"),
+        F.coalesce(*[F.when(F.col("level") == level, F.col(c)) for level, c in levels.items()]).alias("customers"),
+        "items", "gross_revenue")
 
 
 def late_delivery_causes(orders: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
