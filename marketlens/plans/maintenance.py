@@ -31,8 +31,9 @@ ITEMS = "fact_order_items"
 ORDERS = "fact_orders"
 REASON = "reject_reason"
 _HIT = "_hit"
-#: Keys of a batch that are broadcast rather than shuffled.
-BROADCAST_KEYS = 2_000_000
+#: Keys of a batch that are broadcast rather than shuffled.  They pass through the driver
+#: in every join of a merge, so a long list would fill it.
+BROADCAST_KEYS = 500_000
 
 
 def _conform(df: DataFrame, table: str) -> DataFrame:
