@@ -39,6 +39,7 @@ from .joins import row_count_at_most
 
 REJECT = "reject_rule"
 _MATCH = "_parent_match"
+_HASH = "_key_hash"
 #: Keys that ``annotate_large`` broadcasts at most, per check.
 FEW_KEYS = 500_000
 
@@ -118,17 +119,22 @@ def annotate_large(df: DataFrame, rules: TableRules, parents: dict[str, DataFram
     ``few`` of them are broadcast to the rows; if there are more, the check falls back
     to the shuffles of ``annotate_keys``.  ``df`` is read once for each of these steps,
     so it should be a plain projection of stored files.
+
+    Repeated keys are looked for by hash, which is shorter than most keys.  Equal keys
+    have equal hashes, and the rows behind a repeated hash are compared by the keys
+    themselves, so two keys that share a hash do no harm.
     """
     key = list(rules.key)
     columns = df.columns
     key_complete = reduce(and_, [F.col(k).isNotNull() for k in key])
-    repeated = df.where(key_complete).groupBy(*key).count().where("count > 1").select(*key).checkpoint()
-    if not row_count_at_most(repeated, few):
+    hashed = df.where(key_complete).withColumn(_HASH, F.xxhash64(*key))
+    repeated = hashed.groupBy(_HASH).count().where("count > 1").select(_HASH).checkpoint()
+    if not row_count_at_most(repeated, 4 * few):  # a hash takes a quarter of a key's room or less
         return annotate_keys(df, rules, parents)
     own_rules = TableRules(rules.key, rules.required)
-    single = df.where(key_complete).join(F.broadcast(repeated), key, "left_anti").select(
+    single = hashed.join(F.broadcast(repeated), _HASH, "left_anti").select(
         *columns, F.when(_any_null(rules.required), F.lit("null")).alias(REJECT))
-    several = annotate_keys(df.join(F.broadcast(repeated), key, "left_semi").select(*columns), own_rules)
+    several = annotate_keys(hashed.join(F.broadcast(repeated), _HASH, "left_semi").select(*columns), own_rules)
     annotated = single.unionByName(several)
     for fk in rules.foreign_keys:
         if parents is None or fk.parent not in parents:

@@ -109,15 +109,17 @@ def written_keys(keys: DataFrame) -> DataFrame:
     return broadcast_if_small(keys.distinct().checkpoint(), BROADCAST_KEYS)
 
 
-def replace_rows(store: TableStore, name: str, keys: DataFrame, rows: DataFrame,
-                 run_id: str | None = None, columns: list[str] | None = None) -> None:
+def replace_rows(store: TableStore, name: str, keys: DataFrame, rows: DataFrame, run_id: str | None = None,
+                 columns: list[str] | None = None, folders: list[str] | None = None) -> None:
     """Publish the table with ``rows`` instead of all stored rows that have one of ``keys``.
 
     ``keys`` come from ``written_keys``, as they are read several times.  Only folders
     that hold such rows are written anew; a table has one folder per earlier run.
+    ``folders`` names them if the caller knows them already.
     """
-    hit = having_keys(store.read_folders(name, keys.schema), keys, "left_semi")
-    folders = [r[FOLDER] for r in hit.select(FOLDER).distinct().collect()]
+    if folders is None:
+        hit = having_keys(store.read_folders(name, keys.schema), keys, "left_semi")
+        folders = [r[FOLDER] for r in hit.select(FOLDER).distinct().collect()]
     if folders:
         staying = having_keys(store.read_folders(name, rows.schema, folders).drop(FOLDER), keys, "left_anti")
         rows = staying.unionByName(rows)

@@ -20,20 +20,24 @@ therefore finished by any later one.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from ..operators.enforce import REJECT, annotate_keys
-from ..operators.transforms import build_typed_tables, reduce_reviews
+from ..operators.enforce import REJECT, annotate_large
+from ..operators.joins import broadcast_if_small
+from ..operators.transforms import build_typed_tables, customer_rows, reduce_reviews
 from ..schemas import ENFORCEMENT_ORDER, RULES, STAR_SCHEMAS
 from ..session import ensure_checkpoint_dir
-from ..sources.store import TableStore, new_run_id
-from .maintenance import having_keys, replace_rows, written_keys
+from ..sources.store import FOLDER, TableStore, new_run_id
+from .maintenance import BROADCAST_KEYS, having_keys, replace_rows, written_keys
 from .stored_views import publish_tables
 from .warehouse import BUILD_REPORT, BUILD_REPORT_SCHEMA, build_warehouse, rejected_table_name
 
 PARENTS = tuple(dict.fromkeys(fk.parent for rules in RULES.values() for fk in rules.foreign_keys))
+WENT = "went"
+#: A parent table's keys that came or went, and those that went.
+Changes = tuple[DataFrame, DataFrame]
 
 
 def _changes_name(table: str) -> str:
@@ -41,56 +45,76 @@ def _changes_name(table: str) -> str:
 
 
 def _stored_rows(store: TableStore, name: str) -> DataFrame:
-    """Every distinct row of a table so far, with the rule that rejected it, if any."""
-    kept = store.read(name).withColumn(REJECT, F.lit(None).cast("string"))
-    return kept.unionByName(store.read(rejected_table_name(name)).drop("table_name"))
+    """Every distinct row of a table so far, with the rule that rejected it, if any, and its folder."""
+    schema = STAR_SCHEMAS[name]
+    kept = store.read_folders(name, schema).withColumn(REJECT, F.lit(None).cast("string"))
+    rejected = StructType([*schema.fields, StructField(REJECT, StringType())])
+    return kept.unionByName(store.read_folders(rejected_table_name(name), rejected))
+
+
+def _changes(store: TableStore, name: str) -> Changes:
+    rows = store.read(_changes_name(name))
+    return tuple(broadcast_if_small(keys.drop(WENT), BROADCAST_KEYS) for keys in (rows, rows.where(WENT)))
 
 
-def _keys_to_judge(store: TableStore, name: str, batch: DataFrame, changed: dict[str, DataFrame]) -> DataFrame:
+def _keys_to_judge(store: TableStore, name: str, batch: DataFrame, changed: dict[str, Changes]) -> DataFrame:
     """Keys of the new rows, and of stored rows whose parents came or went.
 
-    A row rejected for its own values or for its key is so whatever its parents.
+    A row rejected for its own values or for its key is so whatever its parents, and
+    a kept row has all its parents, so only those that went matter to it.
     """
     rules = RULES[name]
     keys = batch.select(*rules.key)
-    references = [fk for fk in rules.foreign_keys if fk.parent in changed]
-    if references:
-        by_parent = F.col(REJECT).isNull() | F.col(REJECT).startswith("fk:")
-        rows = _stored_rows(store, name).where(by_parent)
-        for fk in references:
-            keys = keys.unionByName(having_keys(rows, changed[fk.parent], "left_semi").select(*rules.key))
+    stored = _stored_rows(store, name)
+    for fk in rules.foreign_keys:
+        if fk.parent in changed:
+            either, went = changed[fk.parent]
+            for rows, parents in ((stored.where(F.col(REJECT).startswith("fk:")), either),
+                                  (stored.where(F.col(REJECT).isNull()), went)):
+                keys = keys.unionByName(having_keys(rows, parents, "left_semi").select(*rules.key))
     return written_keys(keys)
 
 
-def _refresh_table(store: TableStore, name: str, typed: DataFrame, changed: dict[str, DataFrame], run_id: str) -> None:
+def _refresh_table(store: TableStore, name: str, typed: DataFrame, changed: dict[str, Changes], run_id: str) -> None:
     """Judge the affected rows of one table anew; add the keys that came or went to ``changed``."""
     rules, schema = RULES[name], STAR_SCHEMAS[name]
-    batch = typed.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).distinct().checkpoint()
+    columns, reduced = schema.fieldNames(), name == "fact_reviews"
+    batch = typed.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    if reduced:
+        batch = batch.checkpoint()
     keys = _keys_to_judge(store, name, batch, changed)
     before = having_keys(_stored_rows(store, name), keys, "left_semi").checkpoint()
-    rows = before.drop(REJECT).unionByName(batch)
-    if name == "fact_reviews":
-        rows = reduce_reviews(rows).select(*schema.fieldNames())
-    parents = {fk.parent: store.read(fk.parent) for fk in rules.foreign_keys}
-    after = annotate_keys(rows, rules, parents).checkpoint()
-
-    # Rows judged as before, such as those of an export sent again, are left alone.
-    both = after.withColumn("_new", F.lit(1)).unionByName(before.withColumn("_new", F.lit(-1)))
-    differing = both.groupBy(*after.columns).agg(F.sum("_new").alias("n")).where("n != 0")
+    rows = reduce_reviews(before.select(*columns).unionByName(batch)).select(*columns) if reduced else batch
+
+    # Each distinct row once, with the rule it had if it is stored.  A reduced row replaces the stored one.
+    known = before.select(*columns, F.col(REJECT).alias("_rule"), F.lit(True).alias("_stored"), F.lit(not reduced).alias("_now"))
+    new = rows.select(*columns, F.lit(None).cast("string").alias("_rule"), F.lit(False).alias("_stored"), F.lit(True).alias("_now"))
+    rows = known.unionByName(new).groupBy(*columns).agg(
+        *[F.max(c).alias(c) for c in ("_rule", "_stored", "_now")]).where("_now").drop("_now").checkpoint()
+    if not any(fk.parent in changed for fk in rules.foreign_keys) and rows.where("NOT _stored").isEmpty():
+        return
+    after = annotate_large(rows, rules, {fk.parent: store.read(fk.parent) for fk in rules.foreign_keys}).checkpoint()
+
+    # Rows judged as before, such as those of an export sent again, are left alone unless they share a changed row's key.
+    same = F.col("_stored") & F.col("_rule").eqNullSafe(F.col(REJECT))
+    differing = after.where(~same)
     news = written_keys(differing.select(*rules.key))
     if news.isEmpty():
         return
-    after = having_keys(after, news, "left_semi")
     if name in PARENTS:
-        was, now = (x.where(F.col(REJECT).isNull()).select(*rules.key) for x in (having_keys(before, news, "left_semi"), after))
-        came_or_went = was.union(now).groupBy(*rules.key).count().where("count = 1").select(*rules.key)
+        was_kept, is_kept = F.col("_stored") & F.col("_rule").isNull(), F.col(REJECT).isNull()
+        came_or_went = differing.where(was_kept != is_kept).select(*rules.key, was_kept.alias(WENT))
         if name in changed:
-            came_or_went = came_or_went.union(changed[name]).distinct()
+            came_or_went = came_or_went.union(store.read(_changes_name(name)))
         store.write(_changes_name(name), came_or_went, run_id)
-        changed[name] = written_keys(store.read(_changes_name(name)))
+        changed[name] = _changes(store, name)
+    after = differing.unionByName(having_keys(after.where(same), news, "left_semi")).select(*columns, REJECT)
+    held = having_keys(before, news, "left_semi").select(FOLDER, F.col(REJECT).isNull().alias("kept")).distinct().collect()
     replace_rows(store, rejected_table_name(name), news,
-                 after.where(F.col(REJECT).isNotNull()).withColumn("table_name", F.lit(name)), run_id)
-    replace_rows(store, name, news, after.where(F.col(REJECT).isNull()).drop(REJECT), run_id)
+                 after.where(F.col(REJECT).isNotNull()).withColumn("table_name", F.lit(name)), run_id,
+                 folders=[r[FOLDER] for r in held if not r.kept])
+    replace_rows(store, name, news, after.where(F.col(REJECT).isNull()).drop(REJECT), run_id,
+                 folders=[r[FOLDER] for r in held if r.kept])
 
 
 def refresh_warehouse(spark: SparkSession, staging: dict[str, DataFrame], store: TableStore,
@@ -107,13 +131,14 @@ def refresh_warehouse(spark: SparkSession, staging: dict[str, DataFrame], store:
     ensure_checkpoint_dir(spark)
     run_id = run_id or new_run_id()
     unfinished = [name for name in PARENTS if store.exists(_changes_name(name))]
-    changed = {name: written_keys(rows) for name in unfinished if not (rows := store.read(_changes_name(name))).isEmpty()}
-    typed = build_typed_tables(staging)
+    changed = {name: _changes(store, name) for name in unfinished if not store.read(_changes_name(name)).isEmpty()}
+    # Repeated customer rows are found with the keys, as in the other tables.
+    typed = build_typed_tables(staging) | {"dim_customers": customer_rows(staging["stg_customers"])}
     for name in ENFORCEMENT_ORDER:
         _refresh_table(store, name, typed[name], changed, run_id)
     counts = [(name, store.read(name).count(), store.read(rejected_table_name(name)).count()) for name in ENFORCEMENT_ORDER]
     for name in changed:
-        store.write(_changes_name(name), spark.createDataFrame([], changed[name].schema))
+        store.write(_changes_name(name), spark.createDataFrame([], store.read(_changes_name(name)).schema))
     store.write(BUILD_REPORT, spark.createDataFrame(counts, BUILD_REPORT_SCHEMA).coalesce(1), run_id)
     publish_tables(store)
     return store.read(BUILD_REPORT)

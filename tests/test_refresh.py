@@ -68,6 +68,18 @@ def test_any_cut_into_batches_equals_one_build(spark, tmp_path, built):
     assert {n: f for n, f in folders.items() if store._manifest(n)["locations"] != f and n not in reduced} == {}
 
 
+def test_an_export_sent_again_is_not_judged_again(spark, tmp_path, built, monkeypatch):
+    store = TableStore(spark, str(tmp_path))
+    refresh_warehouse(spark, frames(spark, ROWS), store)
+
+    def judge(*_):
+        raise AssertionError("no row is new")
+
+    monkeypatch.setattr(refresh, "annotate_large", judge)
+    refresh_warehouse(spark, frames(spark, ROWS), store)
+    assert contents(store) == built[0]
+
+
 def test_children_first(spark, tmp_path, built):
     """Facts arrive before their orders, and orders before their customers, products and sellers."""
     store = TableStore(spark, str(tmp_path))
