@@ -16,7 +16,7 @@ from ..schemas import STAGING_SCHEMAS, STAR_SCHEMAS
 from ..sources.store import TableStore, new_run_id
 from . import reports
 from .stored_views import STATEMENTS
-from .views import category_perf, delivery_review, kpi, monthly_perf
+from .views import category_perf, delivery_review, kpi, monthly_perf, order_revenue
 from .warehouse import Warehouse, build_warehouse
 
 DASHBOARD_PANELS = ("revenue_trend", "kpi_tiles", "delivery_vs_rating",
@@ -69,7 +69,8 @@ def run_all_reports(spark: SparkSession, staging: dict[str, DataFrame],
     build_warehouse(spark, staging, warehouse_store, run_id)
     w = Warehouse.from_store(warehouse_store)
     written = {}
-    for name, df in reports.all_reports(w).items():
+    revenue = order_revenue(w.orders, w.items).checkpoint()  # six reports read it
+    for name, df in reports.all_reports(w, revenue).items():
         report_store.write(name, df, run_id)
         written[name] = report_store.read(name)
     return _counts(spark, "report_name", written)

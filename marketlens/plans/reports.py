@@ -211,10 +211,13 @@ def review_score_by_delivery_time(orders: DataFrame, reviews: DataFrame) -> Data
                                             "avg_review_score")
 
 
-def all_reports(w: Warehouse) -> dict[str, DataFrame]:
-    """Every report with its default parameters, by report name."""
+def all_reports(w: Warehouse, revenue: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Every report with its default parameters, by report name.
+
+    ``revenue`` holds the rows of ``order_revenue`` if they are stored already.
+    """
     from .views import person_orders
-    revenue = order_revenue(w.orders, w.items)
+    revenue = order_revenue(w.orders, w.items) if revenue is None else revenue
     return {
         "table_row_counts": table_row_counts(w),
         "orders_by_status": orders_by_status(w.orders),
