@@ -110,6 +110,31 @@ def annotate_keys(df: DataFrame, rules: TableRules,
     return annotated.unionByName(no_key)
 
 
+def mark_orphans(annotated: DataFrame, df: DataFrame, rules: TableRules, parents: dict[str, DataFrame] | None,
+                 few: int = FEW_KEYS, rule: str = REJECT) -> DataFrame:
+    """Name the missing parent table in column ``rule`` of rows that no rule rejected so far.
+
+    ``df`` holds the same references and is read once for each of them.  Those that
+    match no parent are broadcast to the rows unless there are more than ``few``.
+    """
+    columns = [c for c in annotated.columns if c != rule]
+    for fk in rules.foreign_keys:
+        if parents is None or fk.parent not in parents:
+            raise ValueError(f"parent table {fk.parent} is needed to check {fk.table}.{fk.column}")
+        parent_keys = parents[fk.parent].select(F.col(fk.column))
+        lost = (df.select(fk.column).where(F.col(fk.column).isNotNull()).distinct()
+                .join(parent_keys, fk.column, "left_anti").checkpoint())
+        if row_count_at_most(lost, few):
+            joined = annotated.join(F.broadcast(lost.withColumn(_MATCH, F.lit(True))), fk.column, "left")
+            is_orphan = F.col(_MATCH).isNotNull() | F.col(fk.column).isNull()
+        else:
+            joined = annotated.join(parent_keys.withColumn(_MATCH, F.lit(True)), fk.column, "left")
+            is_orphan = F.col(_MATCH).isNull()
+        orphan = F.when(is_orphan, F.lit(f"fk:{fk.parent}"))
+        annotated = joined.select(*columns, F.coalesce(F.col(rule), orphan).alias(rule))
+    return annotated
+
+
 def annotate_large(df: DataFrame, rules: TableRules, parents: dict[str, DataFrame] | None = None,
                    few: int = FEW_KEYS) -> DataFrame:
     """The rows of ``annotate_keys``, with full rows shuffled only where their key repeats.
@@ -135,21 +160,7 @@ def annotate_large(df: DataFrame, rules: TableRules, parents: dict[str, DataFram
     single = hashed.join(F.broadcast(repeated), _HASH, "left_anti").select(
         *columns, F.when(_any_null(rules.required), F.lit("null")).alias(REJECT))
     several = annotate_keys(hashed.join(F.broadcast(repeated), _HASH, "left_semi").select(*columns), own_rules)
-    annotated = single.unionByName(several)
-    for fk in rules.foreign_keys:
-        if parents is None or fk.parent not in parents:
-            raise ValueError(f"parent table {fk.parent} is needed to check {fk.table}.{fk.column}")
-        parent_keys = parents[fk.parent].select(F.col(fk.column))
-        lost = (df.select(fk.column).where(F.col(fk.column).isNotNull()).distinct()
-                .join(parent_keys, fk.column, "left_anti").checkpoint())
-        if row_count_at_most(lost, few):
-            joined = annotated.join(F.broadcast(lost.withColumn(_MATCH, F.lit(True))), fk.column, "left")
-            is_orphan = F.col(_MATCH).isNotNull() | F.col(fk.column).isNull()
-        else:
-            joined = annotated.join(parent_keys.withColumn(_MATCH, F.lit(True)), fk.column, "left")
-            is_orphan = F.col(_MATCH).isNull()
-        orphan = F.when(is_orphan, F.lit(f"fk:{fk.parent}"))
-        annotated = joined.select(*columns, F.coalesce(F.col(REJECT), orphan).alias(REJECT))
+    annotated = mark_orphans(single.unionByName(several), df, rules, parents, few)
     no_key = df.where(~key_complete).distinct().withColumn(REJECT, F.lit("null"))
     return annotated.unionByName(no_key)
 

@@ -21,6 +21,7 @@ from operator import and_, or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.enforce import mark_orphans
 from ..operators.joins import broadcast_if_small
 from ..operators.transforms import build_fact_orders
 from ..schemas import RULES, STAR_SCHEMAS
@@ -53,8 +54,8 @@ def append_checked_rows(store: TableStore, batch: DataFrame, run_id: str | None
     ``rejected_append_<table>`` with their reason.  Returns the stored table
     after the append.
 
-    Every row gets its reason in one chain of joins that runs once; stored
-    files are only read for their keys.
+    The batch is shuffled for its keys only; rows without a parent are found from
+    the references alone.  Stored files are only read for their keys.
     """
     run_id = run_id or new_run_id()
     ensure_checkpoint_dir(store.spark)
@@ -71,12 +72,9 @@ def append_checked_rows(store: TableStore, batch: DataFrame, run_id: str | None
     labelled = labelled.join(store.read(table).select(*key, F.lit(True).alias(_HIT)), key, "left").withColumn(
         REASON, F.when(incomplete, "null").when(F.col(_HIT), "key_exists")
         .when(F.col("_versions") > 1, "conflicting_rows"))
-    for fk in rules.foreign_keys:
-        parents = store.read(fk.parent).select(fk.column, F.lit(True).alias("_parent"))
-        orphan = F.when(F.col("_parent").isNull(), f"fk:{fk.parent}")
-        labelled = labelled.join(parents, fk.column, "left").select(
-            *columns, F.coalesce(REASON, orphan).alias(REASON))
     labelled = labelled.select(*columns, REASON).checkpoint()
+    parents = {fk.parent: store.read(fk.parent) for fk in rules.foreign_keys}
+    labelled = mark_orphans(labelled, labelled, rules, parents, rule=REASON)
 
     store.write(f"rejected_append_{table}", labelled.where(F.col(REASON).isNotNull()), run_id)
     store.append(table, labelled.where(F.col(REASON).isNull()).select(*columns), run_id)
