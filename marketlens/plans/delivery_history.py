@@ -19,7 +19,7 @@ from ..operators.ordering import running_totals
 from ..session import ensure_checkpoint_dir
 from .views import is_late_flag
 
-SELLER = ("seller_id",)
+SELLER = ("seller_number",)  # shorter than the id in every shuffle
 ROUTE = ("seller_state", "customer_state")
 
 
@@ -58,7 +58,8 @@ def late_delivery_history(orders: DataFrame, items: DataFrame, customers: DataFr
     purchase, by the recorded times, doesn't count for itself.
     """
     ensure_checkpoint_dir(orders.sparkSession)
-    sold = sold_orders(orders, items, customers, sellers).checkpoint()
+    numbers = sellers.select("seller_id").distinct().withColumn("seller_number", F.monotonically_increasing_id()).checkpoint()
+    sold = sold_orders(orders, items, customers, sellers).join(numbers, "seller_id").checkpoint()
     own = F.coalesce(F.col("is_late").isNotNull() & (F.col("delivered_ts") < F.col("purchase_ts")), F.lit(False))
     result = sold.where(F.col("purchase_ts").isNotNull()).withColumn("_own", own.cast("int"))
     for group, name in ((SELLER, "seller"), (ROUTE, "route")):

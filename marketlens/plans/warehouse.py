@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ..operators.enforce import REJECT, annotate_keys, annotate_large, enforce_all
+from ..operators.enforce import REJECT, annotate_keys, annotate_large, enforce_all, enforce_keys, kept_rows
 from ..operators.transforms import build_typed_tables, customer_rows
 from ..schemas import ENFORCEMENT_ORDER, RULES, STAR_SCHEMAS
 from ..session import ensure_checkpoint_dir, scratch_folder
@@ -61,6 +61,24 @@ class Warehouse:
         """Kept tables as a lazy plan over the staging tables."""
         return cls.from_tables(enforce_all(build_typed_tables(staging)))
 
+    @classmethod
+    def from_large_exports(cls, staging: dict[str, DataFrame], checked: tuple[str, ...]) -> "Warehouse":
+        """The tables of ``from_staging``, with the keys of those named in ``checked`` checked at once.
+
+        This runs jobs over their key columns.  Reading such a table then costs a scan
+        of the columns in use and no shuffle, as long as few keys repeat or lack their parent.
+        """
+        ensure_checkpoint_dir(staging["stg_orders"].sparkSession)
+        typed = build_typed_tables(staging)
+        kept: dict[str, DataFrame] = {}
+        for name in ENFORCEMENT_ORDER:
+            if name in checked:
+                rows = customer_rows(staging["stg_customers"]) if name == "dim_customers" else typed[name]
+                kept[name] = kept_rows(annotate_large(rows, RULES[name], kept))
+            else:
+                kept[name] = enforce_keys(typed[name], RULES[name], kept)
+        return cls.from_tables(kept)
+
     @classmethod
     def from_store(cls, store: TableStore) -> "Warehouse":
         """Kept tables as last written by ``build_warehouse``."""
