@@ -103,7 +103,7 @@ def captured_warehouse(captured: CapturedStaging, static: dict[str, DataFrame],
     staging = dict(static)
     for table in streamed:
         staging[table] = captured.read(table)
-    return Warehouse.from_staging(staging)
+    return Warehouse.from_large_exports(staging, ("dim_customers", "fact_orders", "fact_order_items"))
 
 
 def live_monthly_perf(captured: CapturedStaging, static: dict[str, DataFrame]) -> DataFrame:
