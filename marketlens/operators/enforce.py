@@ -28,10 +28,11 @@ few keys repeat or lack their parent; it suits tables read straight from files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import ENFORCEMENT_ORDER, RULES, TableRules
@@ -40,6 +41,7 @@ from .joins import row_count_at_most
 REJECT = "reject_rule"
 _MATCH = "_parent_match"
 _HASH = "_key_hash"
+_SHORT = "_short_key"
 #: Keys that ``annotate_large`` broadcasts at most, per check.
 FEW_KEYS = 500_000
 
@@ -110,20 +112,38 @@ def annotate_keys(df: DataFrame, rules: TableRules,
     return annotated.unionByName(no_key)
 
 
+def short_key(key: Column) -> Column:
+    """A key as bytes: two lower-case hex digits take one byte, other text stays as it is.
+
+    The first byte tells the two apart, so different keys stay different.
+    """
+    is_hex = key.rlike(r"^([0-9a-f]{2})+\z")
+    return F.when(is_hex, F.concat(F.lit(b"\1"), F.unhex(key))).otherwise(F.concat(F.lit(b"\0"), key.cast("binary")))
+
+
+def long_key(short: Column) -> Column:
+    """The text that ``short_key`` made shorter."""
+    rest = F.substring(short, 2, 2**31 - 1)
+    return F.when(F.substring(short, 1, 1) == F.lit(b"\1"), F.lower(F.hex(rest))).otherwise(rest.cast("string"))
+
+
 def mark_orphans(annotated: DataFrame, df: DataFrame, rules: TableRules, parents: dict[str, DataFrame] | None,
                  few: int = FEW_KEYS, rule: str = REJECT) -> DataFrame:
     """Name the missing parent table in column ``rule`` of rows that no rule rejected so far.
 
     ``df`` holds the same references and is read once for each of them.  Those that
     match no parent are broadcast to the rows unless there are more than ``few``.
+    References and parent keys are shuffled in their short form.
     """
     columns = [c for c in annotated.columns if c != rule]
     for fk in rules.foreign_keys:
         if parents is None or fk.parent not in parents:
             raise ValueError(f"parent table {fk.parent} is needed to check {fk.table}.{fk.column}")
         parent_keys = parents[fk.parent].select(F.col(fk.column))
-        lost = (df.select(fk.column).where(F.col(fk.column).isNotNull()).distinct()
-                .join(parent_keys, fk.column, "left_anti").checkpoint())
+        short = short_key(F.col(fk.column)).alias(_SHORT)
+        lost = (df.where(F.col(fk.column).isNotNull()).select(short).distinct()
+                .join(parent_keys.select(short), _SHORT, "left_anti")
+                .select(long_key(F.col(_SHORT)).alias(fk.column)).checkpoint())
         if row_count_at_most(lost, few):
             joined = annotated.join(F.broadcast(lost.withColumn(_MATCH, F.lit(True))), fk.column, "left")
             is_orphan = F.col(_MATCH).isNotNull() | F.col(fk.column).isNull()
@@ -136,7 +156,7 @@ def mark_orphans(annotated: DataFrame, df: DataFrame, rules: TableRules, parents
 
 
 def annotate_large(df: DataFrame, rules: TableRules, parents: dict[str, DataFrame] | None = None,
-                   few: int = FEW_KEYS) -> DataFrame:
+                   few: int = FEW_KEYS, merge: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The rows of ``annotate_keys``, with full rows shuffled only where their key repeats.
 
     The keys that occur more than once, and the references that match no parent, are
@@ -148,20 +168,25 @@ def annotate_large(df: DataFrame, rules: TableRules, parents: dict[str, DataFram
     Repeated keys are looked for by hash, which is shorter than most keys.  Equal keys
     have equal hashes, and the rows behind a repeated hash are compared by the keys
     themselves, so two keys that share a hash do no harm.
+
+    ``merge``, if given, makes one row of all rows that share a key and leaves a row
+    with a key of its own as it is.  The result is that of ``annotate_keys`` over the
+    merged rows, but only rows with repeated keys pass through ``merge``.
     """
+    merge = merge or (lambda rows: rows)
     key = list(rules.key)
     columns = df.columns
     key_complete = reduce(and_, [F.col(k).isNotNull() for k in key])
     hashed = df.where(key_complete).withColumn(_HASH, F.xxhash64(*key))
     repeated = hashed.groupBy(_HASH).count().where("count > 1").select(_HASH).checkpoint()
     if not row_count_at_most(repeated, 4 * few):  # a hash takes a quarter of a key's room or less
-        return annotate_keys(df, rules, parents)
+        return annotate_keys(merge(df), rules, parents)
     own_rules = TableRules(rules.key, rules.required)
     single = hashed.join(F.broadcast(repeated), _HASH, "left_anti").select(
         *columns, F.when(_any_null(rules.required), F.lit("null")).alias(REJECT))
-    several = annotate_keys(hashed.join(F.broadcast(repeated), _HASH, "left_semi").select(*columns), own_rules)
+    several = annotate_keys(merge(hashed.join(F.broadcast(repeated), _HASH, "left_semi").select(*columns)), own_rules)
     annotated = mark_orphans(single.unionByName(several), df, rules, parents, few)
-    no_key = df.where(~key_complete).distinct().withColumn(REJECT, F.lit("null"))
+    no_key = merge(df.where(~key_complete)).distinct().withColumn(REJECT, F.lit("null"))
     return annotated.unionByName(no_key)
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ..operators.enforce import REJECT, annotate_keys, annotate_large, enforce_all, enforce_keys, kept_rows
-from ..operators.transforms import build_typed_tables, customer_rows
+from ..operators.enforce import REJECT, annotate_large, enforce_all, enforce_keys, kept_rows
+from ..operators.transforms import build_typed_tables, customer_rows, reduce_reviews, review_rows
 from ..schemas import ENFORCEMENT_ORDER, RULES, STAR_SCHEMAS
 from ..session import ensure_checkpoint_dir, scratch_folder
 from ..sources.staging import convert_to_parquet, load_csv_exports, read_staging, staging_path
@@ -104,14 +104,14 @@ def build_warehouse(spark: SparkSession, staging: dict[str, DataFrame], store: T
     """
     ensure_checkpoint_dir(spark)
     run_id = run_id or new_run_id()
-    # Repeated customer rows are found with the keys, as in the other tables.
-    typed = build_typed_tables(staging) | {"dim_customers": customer_rows(staging["stg_customers"])}
+    # Repeated customer and review rows are found with the keys, as in the other tables.
+    typed = build_typed_tables(staging) | {"dim_customers": customer_rows(staging["stg_customers"]),
+                                           "fact_reviews": review_rows(staging["stg_reviews"])}
     counts = []
     for name in ENFORCEMENT_ORDER:
         parents = {fk.parent: store.read(fk.parent) for fk in RULES[name].foreign_keys}
-        # Reviews are reduced by their key already, which costs a shuffle each time they are read.
-        annotate = annotate_keys if name == "fact_reviews" else annotate_large
-        annotated = annotate(typed[name], RULES[name], parents)
+        annotated = annotate_large(typed[name], RULES[name], parents,
+                                   merge=reduce_reviews if name == "fact_reviews" else None)
         columns = [f.name for f in STAR_SCHEMAS[name].fields]
         outcome = F.when(F.col(REJECT).isNull(), "kept").otherwise("rejected")
         typed_columns = [F.col(f.name).cast(f.dataType) for f in STAR_SCHEMAS[name].fields]
