@@ -34,6 +34,17 @@ def _files(root: str) -> set[str]:
     return {os.path.join(d, f) for d, _, names in os.walk(root) for f in names if f.startswith("part-")}
 
 
+def test_hex_ids_take_about_half_their_length(spark):
+    root = tempfile.mkdtemp(prefix="store-")
+    ids = spark.range(20_000).selectExpr("md5(CAST(id AS string)) AS id", "id % 2 AS part").coalesce(1)
+    store = TableStore(spark, root)
+    store.write("t", ids)
+    store.append("t", ids)
+    store.replace("t", ids, [])
+    store.write_split(ids, "part", {"0": ("even", ["id"]), "1": ("odd", ["id"])})
+    assert sum(map(os.path.getsize, _files(root))) < 4 * 20_000 * 32 * 0.65
+
+
 def test_append_leaves_stored_files_untouched(spark):
     root = tempfile.mkdtemp(prefix="store-")
     store = TableStore(spark, root)
