@@ -12,7 +12,7 @@ from marketlens.plans import reports, views
 from marketlens.plans.warehouse import Warehouse
 from marketlens.schemas import STAGING_SCHEMAS
 from marketlens.sources import csv_records
-from marketlens.sources.staging import load_review_csv, load_staging_csv
+from marketlens.sources.staging import convert_to_parquet, load_review_csv, load_staging_csv
 
 from .fixture_rows import staging_frames
 
@@ -107,3 +107,9 @@ def test_repartitioning_changes_nothing(spark):
                  lambda w: views.customer_orders(w.orders, w.customers)):
         assert sorted(tuple(r) for r in make(a).collect()) == sorted(
             tuple(r) for r in make(b).collect())
+
+
+def test_converted_exports_store_hex_ids_in_about_half_their_length(spark, tmp_path):
+    ids = spark.range(20_000).selectExpr("md5(CAST(id AS string)) AS order_id").coalesce(1)
+    convert_to_parquet(ids, f"{tmp_path}/orders")
+    assert sum(f.stat().st_size for f in (tmp_path / "orders").glob("part-*")) < 20_000 * 32 * 0.65
