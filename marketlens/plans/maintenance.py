@@ -96,10 +96,14 @@ def latest_per_order(batch: DataFrame, arrival: str) -> DataFrame:
 
 
 def having_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Rows with one of ``keys`` (left_semi) or with none of them (left_anti); NULL matches NULL."""
+    """Rows with one of ``keys`` (left_semi) or with none of them (left_anti); NULL matches NULL.
+
+    Keys are broadcast only if marked so.  Spark's own estimate of a long list may be
+    too low and would send it through the driver.
+    """
     named = keys.select(*[F.col(c).alias(f"_key_{c}") for c in keys.columns])
     same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in keys.columns])
-    return rows.join(named, same, how)
+    return rows.hint("merge").join(named, same, how)
 
 
 def written_keys(keys: DataFrame) -> DataFrame:
