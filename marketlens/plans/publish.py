@@ -12,7 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.enforce import long_key
 from ..schemas import STAGING_SCHEMAS, STAR_SCHEMAS
+from ..session import ensure_checkpoint_dir
 from ..sources.store import TableStore, new_run_id
 from . import reports
 from .stored_views import STATEMENTS
@@ -36,12 +38,18 @@ def count_views(spark: SparkSession, names: Iterable[str] = STATEMENTS) -> DataF
 
 
 def dashboard_datasets(w: Warehouse) -> dict[str, DataFrame]:
-    """The five dashboard panels as DataFrames."""
-    monthly = monthly_perf(w.orders, w.items)
+    """The five dashboard panels as DataFrames.
+
+    Two panels show months, which are computed at once and kept in the checkpoint
+    folder.  Ids are shuffled in their short form; one panel shows them again.
+    """
+    ensure_checkpoint_dir(w.orders.sparkSession)
+    w = w.with_short_ids()
+    monthly = monthly_perf(w.orders, w.items).checkpoint()
     return {
         "revenue_trend": monthly.select("month", "gross_revenue"),
         "kpi_tiles": kpi(w.orders, w.customers, w.items),
-        "delivery_vs_rating": delivery_review(w.orders, w.reviews),
+        "delivery_vs_rating": delivery_review(w.orders, w.reviews).withColumn("order_id", long_key(F.col("order_id"))),
         "created_vs_delivered": monthly.select("month", "created_orders", "delivered_orders"),
         "top_categories": (category_perf(w.items, w.products)
                            .orderBy(F.desc("gross_revenue"), F.asc("category"))),

@@ -9,8 +9,8 @@ Plan notes:
 * item and review tables are reduced to one row per order *before* they
   meet the orders table (partial aggregation runs map-side), which is
   valid because ``order_id`` is the orders key;
-* the KPI tiles and the monthly view read one order-level frame instead of
-  joining the orders table several times;
+* the KPI tiles and the monthly view join the orders table once and take only
+  the measures they need into that join;
 * numbering a person's orders uses ``sequence_within``, which stays
   distributed even if one person holds a large share of all orders.
 """
@@ -98,8 +98,10 @@ def delivery_metrics(orders: DataFrame) -> DataFrame:
 
 def kpi(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
     """Headline tiles over purchased and delivered orders that have items."""
-    base = (order_facts(orders, items)
-            .where(F.col("purchase_ts").isNotNull() & F.col("delivered_ts").isNotNull())
+    delivered = orders.where(F.col("purchase_ts").isNotNull() & F.col("delivered_ts").isNotNull()).select(
+        "order_id", "customer_id", whole_days("purchase_ts", "delivered_ts").alias("days_purchase_to_delivery"),
+        is_late_flag().alias("is_late"))
+    base = (delivered.join(item_totals(items), "order_id", "inner")
             .join(customers.select("customer_id", "customer_unique_id"), "customer_id", "inner"))
     return base.agg(
         F.count(F.lit(1)).alias("total_orders"),
@@ -113,12 +115,14 @@ def kpi(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
 
 def monthly_perf(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Milestone counts, revenue and order value per purchase month."""
-    base = order_facts(orders, items).where(F.col("purchase_ts").isNotNull())
-    return base.groupBy(F.col("purchase_month").alias("month")).agg(
+    purchased = orders.where(F.col("purchase_ts").isNotNull()).select(
+        "order_id", month_key("purchase_ts").alias("month"), F.col("approved_ts").isNotNull().alias("approved"),
+        F.col("carrier_ts").isNotNull().alias("shipped"), F.col("delivered_ts").isNotNull().alias("delivered"))
+    return purchased.join(item_totals(items), "order_id", "inner").groupBy("month").agg(
         F.count(F.lit(1)).alias("created_orders"),
-        count_where(F.col("approved_ts").isNotNull()).alias("approved_orders"),
-        count_where(F.col("carrier_ts").isNotNull()).alias("shipped_orders"),
-        count_where(F.col("delivered_ts").isNotNull()).alias("delivered_orders"),
+        count_where(F.col("approved")).alias("approved_orders"),
+        count_where(F.col("shipped")).alias("shipped_orders"),
+        count_where(F.col("delivered")).alias("delivered_orders"),
         money2(F.sum("gross_revenue")).alias("gross_revenue"),
         mean2(F.col("gross_revenue")).alias("aov"),
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ..operators.enforce import REJECT, annotate_large, enforce_all, enforce_keys, kept_rows
+from ..operators.enforce import REJECT, annotate_large, enforce_all, enforce_keys, kept_rows, short_key
 from ..operators.transforms import build_typed_tables, customer_rows, reduce_reviews, review_rows
 from ..schemas import ENFORCEMENT_ORDER, RULES, STAR_SCHEMAS
 from ..session import ensure_checkpoint_dir, scratch_folder
@@ -84,6 +84,12 @@ class Warehouse:
         """Kept tables as last written by ``build_warehouse``."""
         return cls.from_tables({name: store.read(name) for name in ENFORCEMENT_ORDER})
 
+    def with_short_ids(self) -> "Warehouse":
+        """The same rows with every id in its short form, for joins and counts that shuffle ids (see ``short_key``)."""
+        return self.from_tables({
+            name: df.withColumns({c: short_key(F.col(c)) for c, kind in df.dtypes if c.endswith("_id") and kind == "string"})
+            for name, df in self.tables().items()})
+
     def tables(self) -> dict[str, DataFrame]:
         return {"dim_customers": self.customers, "dim_products": self.products,
                 "dim_sellers": self.sellers, "fact_orders": self.orders,
