@@ -96,3 +96,14 @@ def test_views_show_the_current_tables_in_every_session(spark, tmp_path):
         shown, df = later.sql(f"SELECT * FROM {name}"), expected[name]
         assert [(f.name, f.dataType) for f in shown.schema] == [(f.name, f.dataType) for f in df.schema]
         assert sorted(map(str, shown.collect())) == sorted(map(str, df.collect())) != []
+
+
+def test_views_join_orders_once_and_shuffle_short_ids(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    build_warehouse(spark, _faulty(spark), store)
+    short = Warehouse.from_store(store).with_short_ids().tables()
+    for name, df in short.items():
+        assert sorted(map(str, spark.table(f"short_{name}").select(df.columns).collect())) == sorted(map(str, df.collect())), name
+    for name in ("v_order_revenue", "v_kpi", "v_monthly_perf", "v_delivery_review"):
+        plan = spark.table(name)._jdf.queryExecution().optimizedPlan().toString()
+        assert len([line for line in plan.splitlines() if "Relation" in line and "purchase_ts" in line]) == 1, name
