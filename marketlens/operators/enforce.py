@@ -117,7 +117,7 @@ def short_key(key: Column) -> Column:
 
     The first byte tells the two apart, so different keys stay different.
     """
-    is_hex = key.rlike(r"^([0-9a-f]{2})+\z")
+    is_hex = F.lower(F.hex(F.unhex(key))) == key  # NULL or false for other text
     return F.when(is_hex, F.concat(F.lit(b"\1"), F.unhex(key))).otherwise(F.concat(F.lit(b"\0"), key.cast("binary")))
 
 
